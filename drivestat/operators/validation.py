@@ -5,6 +5,11 @@ text that is not an integer, or holds a serial number or model over the length
 limit. One bad line drops every line of its file; the same name in another
 folder or archive is a different file. Out-of-range flags such as 2 or -1, and
 empty fields, load and are dropped later by cleaning, one row at a time.
+
+Only lines of listed members are read: lines whose ``(archive, file_path)``
+is not in the windowed member listing are dropped with the bad files. Both
+come from one per-file aggregate over the lines, so the line table is joined
+only with a small table of dropped file keys.
 """
 
 from __future__ import annotations
@@ -74,7 +79,7 @@ def read_lines(
 
 def line_problem(max_length: int = MAX_TEXT_LENGTH) -> F.Column:
     """Why a line makes its file bad, or NULL for a good line."""
-    short = F.coalesce(F.col("n_fields") < 5, F.lit(False)) | F.col("n_fields").isNull()
+    short = ~F.col("has_failure")
     bad_failure = F.col("failure_text").isNotNull() & parse_int32("failure_text").isNull()
     too_long = F.coalesce(F.length("serial_number") > max_length, F.lit(False)) | F.coalesce(
         F.length("model") > max_length, F.lit(False)
@@ -86,26 +91,52 @@ def line_problem(max_length: int = MAX_TEXT_LENGTH) -> F.Column:
     )
 
 
-def rejected_files(read: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
-    """One row per bad file: ``archive, file_path, reason``.
+def file_problems(read: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
+    """One row per file of ``read``: ``archive, file_path, reason``, where
+    ``reason`` is NULL for a good file.
+
+    Partial aggregation keeps one row per file and task before the shuffle; a
+    file's lines sit together in the scan, so the exchange is about one small
+    row per file.
+    """
+    return read.groupBy(*FILE_KEY).agg(F.min(line_problem(max_length)).alias("reason"))
+
+
+def file_status(problems: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per file of the lines: ``archive, file_path, reason, listed``.
 
-    A filter and a partial aggregate per file, so only one small row per bad
-    file is shuffled; the result is bounded by the number of files.
+    ``listed`` (one row per member key) is joined to the per-file problems,
+    a join between two tables of one row per file.
     """
-    problems = read.select(*FILE_KEY, line_problem(max_length).alias("reason")).filter(
-        F.col("reason").isNotNull()
+    flags = listed.select(*FILE_KEY).distinct().withColumn("listed", F.lit(True))
+    joined = problems.join(flags, list(FILE_KEY), "left")
+    return joined.select(
+        *FILE_KEY, "reason", F.coalesce(F.col("listed"), F.lit(False)).alias("listed")
     )
-    return problems.groupBy(*FILE_KEY).agg(F.min("reason").alias("reason"))
 
 
-def reject_bad_files(read: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Lines of the files that are not bad, unchanged, repeats kept.
+def rejected_files(status: DataFrame) -> DataFrame:
+    """Listed files with a bad line: ``archive, file_path, reason``."""
+    return status.filter(F.col("listed") & F.col("reason").isNotNull()).select(
+        *FILE_KEY, "reason"
+    )
+
+
+def dropped_files(status: DataFrame) -> DataFrame:
+    """Keys of the files whose lines do not load: bad files and files that
+    are not listed members."""
+    return status.filter(~F.col("listed") | F.col("reason").isNotNull()).select(*FILE_KEY)
+
+
+def reject_bad_files(read: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Lines of the files that are not dropped, unchanged, repeats kept.
 
-    ``rejects`` holds one small row per bad file, so with adaptive execution
-    the anti join becomes a broadcast once its measured size is under the
-    broadcast threshold, and stays a sort-merge join above it.
+    ``dropped`` holds one small row per dropped file (a few percent of the
+    files), so with adaptive execution the anti join becomes a broadcast once
+    its measured size is under the broadcast threshold, and stays a
+    sort-merge join above it.
     """
-    return read.join(rejects.select(*FILE_KEY), list(FILE_KEY), "left_anti")
+    return read.join(dropped.select(*FILE_KEY), list(FILE_KEY), "left_anti")
 
 
 def raw_rows(accepted: DataFrame) -> DataFrame:

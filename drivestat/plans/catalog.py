@@ -136,12 +136,12 @@ def reject_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of good files, with their original texts.
 
     The member rules and the window are narrow filters on each line's key;
-    the lines then meet only the small per-file rejects table.
+    the lines then meet only the small table of dropped file keys.
     """
     parts = ingested(spark, folder)
     days = drive_days(spark, folder).select(*FILE_KEY, "serial_number", "model", "failure")
     read = validation.read_lines(days)
-    return validation.reject_bad_files(read, parts.rejects).select(
+    return validation.reject_bad_files(read, parts.dropped).select(
         *FILE_KEY, "serial_number", "model", "failure"
     )
 
@@ -155,9 +155,7 @@ def file_load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_date_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    parts = ingested(spark, folder)
-    accepted = validation.reject_bad_files(parts.read, parts.rejects)
-    return audit.file_date_mismatch(accepted)
+    return audit.file_date_mismatch(ingested(spark, folder).accepted)
 
 
 def surrogate_id(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ One lazy plan covers every file. The member listing is checked first (a
 metadata-only job): a ``.csv`` member whose name is not a date stops the ingest
 before anything is written, and the error names the files. Lines are then
 filtered to the read members and the date window, bad files are found with a
-per-file aggregate, and the good files' lines become raw rows.
+per-file aggregate (which also drops lines of unlisted files), and the good
+files' lines become raw rows.
 """
 
 from __future__ import annotations
@@ -44,8 +45,11 @@ class Ingested:
     """The parts of one ingest, all lazy DataFrames."""
 
     discovered: DataFrame
+    windowed: DataFrame
     read: DataFrame
     rejects: DataFrame
+    dropped: DataFrame
+    accepted: DataFrame
     raw: DataFrame
 
 
@@ -81,13 +85,24 @@ def ingest(
     discovered = discovery.file_discovery(members, check_archive=check_archive)
     if bad_names == "fail":
         check_file_names(discovered)
+    windowed = discovery.ingest_date_window(discovered, start, end)
     read = validation.read_lines(lines, start, end, check_archive=check_archive)
-    rejects = validation.rejected_files(read, max_length)
-    accepted = validation.reject_bad_files(read, rejects)
+    status = validation.file_status(validation.file_problems(read, max_length), windowed)
+    rejects = validation.rejected_files(status)
+    dropped = validation.dropped_files(status)
+    accepted = validation.reject_bad_files(read, dropped)
     raw = validation.raw_rows(accepted)
     if bad_names == "reject":
         named = discovery.bad_file_names(discovered).select(
             *FILE_KEY, F.lit(REASON_BAD_NAME).alias("reason")
         )
         rejects = rejects.unionByName(named)
-    return Ingested(discovered=discovered, read=read, rejects=rejects, raw=raw)
+    return Ingested(
+        discovered=discovered,
+        windowed=windowed,
+        read=read,
+        rejects=rejects,
+        dropped=dropped,
+        accepted=accepted,
+        raw=raw,
+    )

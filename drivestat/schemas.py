@@ -38,7 +38,8 @@ REPORT_FOLDER_TIME_FORMAT = "%Y-%m-%d_%H-%M-%S"
 FILE_KEY = ("archive", "file_path")
 
 # One parsed data line of a CSV member. Texts are NULL when the field is empty
-# or absent; n_fields tells the two apart.
+# or absent; has_failure tells the two apart for the failure field (false on a
+# short line), and n_fields counts the fields on the line when it is known.
 LINES_SCHEMA = T.StructType(
     [
         T.StructField("archive", T.StringType(), False),
@@ -48,6 +49,7 @@ LINES_SCHEMA = T.StructType(
         T.StructField("model", T.StringType(), True),
         T.StructField("failure_text", T.StringType(), True),
         T.StructField("n_fields", T.IntegerType(), True),
+        T.StructField("has_failure", T.BooleanType(), False),
     ]
 )
 

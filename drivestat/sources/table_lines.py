@@ -31,8 +31,10 @@ def field_count() -> F.Column:
 def lines_from_table(line_rows: DataFrame) -> DataFrame:
     """Normalise a line table to the lines shape of the package.
 
-    Texts become NULL when empty, as a CSV reader gives them, and ``n_fields``
-    keeps the difference between an empty and an absent field.
+    Texts become NULL when empty, as a CSV reader gives them. A line is short
+    when its failure field is NULL: ``has_failure`` keeps the difference
+    between an empty and an absent failure. ``n_fields`` counts the fields the
+    line would have as CSV, where the first NULL ends it.
     """
     return line_rows.select(
         "archive",
@@ -42,4 +44,5 @@ def lines_from_table(line_rows: DataFrame) -> DataFrame:
         empty_to_null("model").alias("model"),
         empty_to_null("failure").alias("failure_text"),
         field_count().alias("n_fields"),
+        F.col("failure").isNotNull().alias("has_failure"),
     )
