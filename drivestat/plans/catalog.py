@@ -20,11 +20,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drivestat.operators import audit, cleaning, discovery, periods, reports, validation
-from drivestat.plans import pipeline
+from drivestat.plans import pipeline, storage
 from drivestat.plans.ingest import Ingested, ingest
-from drivestat.schemas import DEFAULT_WINDOW_END, DEFAULT_WINDOW_START, FILE_KEY
+from drivestat.schemas import (
+    CLEANED_SCHEMA,
+    DEFAULT_WINDOW_END,
+    DEFAULT_WINDOW_START,
+    FILE_KEY,
+    YEARLY_SCHEMA,
+)
+from drivestat.session import work_dir
 from drivestat.sources.table_lines import lines_from_table
 
 
@@ -159,9 +167,7 @@ def file_date_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_id(spark: SparkSession, folder: str) -> DataFrame:
-    from drivestat.plans.storage import with_surrogate_id
-
-    return with_surrogate_id(raw(spark, folder))
+    return storage.with_surrogate_id(raw(spark, folder))
 
 
 # Cleaning steps -------------------------------------------------------------
@@ -266,3 +272,109 @@ def dedup_losses_per_date(spark: SparkSession, folder: str) -> DataFrame:
 def choose_reports(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.choose_reports_table(run_requests(spark, folder))
 
+
+
+# Stored tables and whole runs -----------------------------------------------
+#
+# These jobs write tables. Each call works in a new folder under the session's
+# checkpoint folder (see ``drivestat.session``) and returns the stored result
+# read back, lazily.
+
+
+def _run_paths(spark: SparkSession, name: str) -> pipeline.TablePaths:
+    return pipeline.TablePaths.under(work_dir(spark, name))
+
+
+def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw table after an ingest of the catalog, read back without ``month``."""
+    paths = _run_paths(spark, "ingest")
+    pipeline.ingest_tables(spark, members(spark, folder), lines(spark, folder), paths)
+    return storage.read_raw(spark, paths.raw)
+
+
+def clean_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned table after an ingest and a full cleaning, read back."""
+    paths = _run_paths(spark, "clean")
+    pipeline.build_tables(spark, members(spark, folder), lines(spark, folder), paths)
+    return storage.read_cleaned(spark, paths.cleaned)
+
+
+def raw_table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """A raw table created by the append of the ingested rows, read back with
+    its ``month`` partition column."""
+    path = f"{work_dir(spark, 'raw-append')}/raw"
+    storage.append_raw(raw(spark, folder), path)
+    return storage.read_raw(spark, path, with_partition=True)
+
+
+def date_range_tables(spark: SparkSession, folder: str) -> pipeline.TablePaths:
+    """A run folder holding the ingested raw table and no cleaned table."""
+    paths = _run_paths(spark, "range")
+    pipeline.ingest_tables(spark, members(spark, folder), lines(spark, folder), paths)
+    return paths
+
+
+def cleaned_table_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table after writing the first month interval and then the
+    range of all intervals, read back with ``month``.
+
+    The second write covers the first interval's months again, which must
+    change nothing, and adds every other month.
+    """
+    paths = date_range_tables(spark, folder)
+    stored = storage.read_raw(spark, paths.raw)
+    spans = periods.month_intervals(periods.date_extent(stored))
+    bounds = spans.agg(
+        F.min("start_date").alias("first_start"),
+        F.min("end_date").alias("first_end"),
+        F.max("end_date").alias("last_end"),
+    ).first()
+    if bounds["first_start"] is not None:
+        pipeline.clean_range(spark, paths, bounds["first_start"], bounds["first_end"])
+        pipeline.clean_range(spark, paths, bounds["first_start"], bounds["last_end"])
+    else:
+        # No raw rows, hence no interval: the table exists and is empty.
+        storage.replace_cleaned(spark.createDataFrame([], CLEANED_SCHEMA), paths.cleaned)
+    return storage.read_cleaned(spark, paths.cleaned, with_partition=True)
+
+
+def cleaned_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored cleaned table, read once with the report columns."""
+    paths = _run_paths(spark, "scan")
+    pipeline.build_tables(spark, members(spark, folder), lines(spark, folder), paths)
+    return storage.read_cleaned(spark, paths.cleaned, ("date", "model", "failure"))
+
+
+def csv_report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly report written as a CSV folder and read back."""
+    out = work_dir(spark, "reports")
+    path = storage.write_report_csv(
+        yearly_brand_summary(spark, folder), out, "yearly", dt.datetime.now()
+    )
+    return storage.read_report_csv(spark, path, YEARLY_SCHEMA)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table after a run over tables left by an earlier run.
+
+    The earlier run used a wider ingest window, so its tables hold months the
+    current run must not keep; the current run rebuilds both tables from
+    empty.
+    """
+    paths = _run_paths(spark, "refresh")
+    wide_start, wide_end = dt.date(1900, 1, 1), dt.date(2999, 12, 31)
+    pipeline.build_tables(
+        spark, members(spark, folder), lines(spark, folder), paths, wide_start, wide_end
+    )
+    pipeline.build_tables(spark, members(spark, folder), lines(spark, folder), paths)
+    return storage.read_cleaned(spark, paths.cleaned)
+
+
+def run_drive_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Both reports of one run with no report list, read back from their CSV
+    folders and stacked."""
+    paths = _run_paths(spark, "run")
+    result = pipeline.run_drive_analysis(
+        spark, members(spark, folder), lines(spark, folder), paths
+    )
+    return pipeline.stacked_reports(spark, result)

@@ -286,6 +286,30 @@ UNION ALL
 SELECT run_id, 'yearly' FROM flags WHERE has_yearly
 """
 
+# Stored tables: what each job's table holds once the job has run.
+
+INGEST_SNAPSHOTS = CHAIN + "SELECT archive, file_path, date, serial_number, model, failure FROM raw"
+
+RAW_TABLE_APPEND = CHAIN + """
+SELECT archive, file_path, date, serial_number, model, failure,
+       CAST(date_trunc('month', date) AS DATE) AS month
+FROM raw
+"""
+
+CLEAN_SNAPSHOTS = CHAIN + "SELECT date, model, failure FROM cleaned"
+
+CLEANED_TABLE_WRITE = CHAIN + """
+SELECT date, model, failure, CAST(date_trunc('month', date) AS DATE) AS month FROM cleaned
+"""
+
+RUN_DRIVE_ANALYSIS = CHAIN + """
+SELECT 'daily' AS report, date, CAST(NULL AS INTEGER) AS year, CAST(NULL AS VARCHAR) AS brand,
+       count(*) AS drive_count, CAST(sum(failure) AS BIGINT) AS drive_failures
+FROM cleaned GROUP BY date
+UNION ALL
+SELECT 'yearly', CAST(NULL AS DATE), year, brand, CAST(NULL AS BIGINT), drive_failures FROM yearly
+"""
+
 SQL_BY_QUERY = {
     "file_discovery": FILE_DISCOVERY,
     "archive_junk_filter": ARCHIVE_JUNK_FILTER,
@@ -324,4 +348,12 @@ SQL_BY_QUERY = {
     "multi_model_drive_days": MULTI_MODEL_DRIVE_DAYS,
     "dedup_losses_per_date": DEDUP_LOSSES_PER_DATE,
     "choose_reports": CHOOSE_REPORTS,
+    "ingest_snapshots": INGEST_SNAPSHOTS,
+    "raw_table_append": RAW_TABLE_APPEND,
+    "clean_snapshots": CLEAN_SNAPSHOTS,
+    "cleaned_table_write": CLEANED_TABLE_WRITE,
+    "cleaned_table_scan": CLEAN_SNAPSHOTS,
+    "full_refresh": CLEAN_SNAPSHOTS,
+    "csv_report_sink": YEARLY_BRAND_SUMMARY,
+    "run_drive_analysis": RUN_DRIVE_ANALYSIS,
 }

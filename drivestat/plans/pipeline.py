@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivestat.operators import cleaning, reports
+from drivestat.operators import audit, cleaning, discovery, reports
 from drivestat.plans import storage
 from drivestat.plans.ingest import ingest
 from drivestat.schemas import DEFAULT_WINDOW_END, DEFAULT_WINDOW_START
@@ -68,6 +68,7 @@ class TablePaths:
     raw: str
     cleaned: str
     rejects: str
+    audit: str
     reports: str
 
     @classmethod
@@ -77,9 +78,13 @@ class TablePaths:
             raw=f"{root}/raw",
             cleaned=f"{root}/cleaned",
             rejects=f"{root}/rejects",
+            audit=f"{root}/audit",
             reports=f"{root}/reports",
         )
 
+    def audit_table(self, name: str) -> str:
+        return f"{self.audit}/{name}"
+
 
 @dataclass
 class RunResult:
@@ -102,7 +107,7 @@ REPORT_STACK_SCHEMA = T.StructType(
 )
 
 
-def build_tables(
+def ingest_tables(
     spark: SparkSession,
     members: DataFrame,
     lines: DataFrame,
@@ -110,15 +115,72 @@ def build_tables(
     start: dt.date = DEFAULT_WINDOW_START,
     end: dt.date = DEFAULT_WINDOW_END,
     check_archive: bool = True,
-    date_buckets: int = 64,
+    bad_names: str = "fail",
 ) -> None:
-    """Ingest into a raw table rewritten from empty, then rebuild the cleaned
-    table from it. Rejected files go to the rejects table."""
-    parts = ingest(members, lines, start, end, check_archive=check_archive)
+    """Load the source into a raw table rewritten from empty.
+
+    Member names are checked before anything is written. Rejected files go to
+    the rejects table, and the per-file audit (window, rejection, rows loaded)
+    is computed from the stored raw table, so the lines are read only once.
+    """
+    parts = ingest(members, lines, start, end, check_archive=check_archive, bad_names=bad_names)
     storage.write_rejects(parts.rejects, paths.rejects)
     storage.replace_raw(parts.raw, paths.raw)
+    stored = storage.read_raw(spark, paths.raw)
+    counts = audit.file_load_counts(
+        discovery.with_file_date(parts.discovered),
+        storage.read_rejects(spark, paths.rejects),
+        stored,
+        start,
+        end,
+    )
+    counts.write.mode("overwrite").parquet(paths.audit_table("file_load_counts"))
+
+
+def clean_tables(spark: SparkSession, paths: TablePaths, date_buckets: int = 64) -> None:
+    """Rebuild the cleaned table from the stored raw table (static overwrite,
+    so no month of an earlier table survives) and record the row counts of
+    each stage, the stored cleaned table being the report input."""
     raw = storage.read_raw(spark, paths.raw)
     storage.replace_cleaned(cleaning.clean_by_date_buckets(raw, date_buckets), paths.cleaned)
+    stored = storage.read_cleaned(spark, paths.cleaned, ("date",))
+    counts = audit.stage_row_counts(raw, stored)
+    counts.write.mode("overwrite").parquet(paths.audit_table("stage_row_counts"))
+
+
+def clean_range(
+    spark: SparkSession,
+    paths: TablePaths,
+    start: dt.date,
+    end: dt.date,
+    date_buckets: int = 64,
+) -> None:
+    """Clean the raw rows of ``[start, end)``, widened to whole months, and
+    replace those months of the cleaned table; other months stay.
+
+    Cleaning is per date, so a month's rows depend only on that month's raw
+    rows and the write can replace it whole. Re-running a range rewrites the
+    same rows, so a stopped run is resumed by running it again.
+    """
+    first, after = storage.widen_to_months(start, end)
+    raw = storage.read_raw_range(spark, paths.raw, first, after)
+    storage.write_cleaned_months(cleaning.clean_by_date_buckets(raw, date_buckets), paths.cleaned)
+
+
+def build_tables(
+    spark: SparkSession,
+    members: DataFrame,
+    lines: DataFrame,
+    paths: TablePaths,
+    start: dt.date = DEFAULT_WINDOW_START,
+    end: dt.date = DEFAULT_WINDOW_END,
+    check_archive: bool = True,
+    date_buckets: int = 64,
+) -> None:
+    """Ingest into a raw table rewritten from empty, then rebuild the cleaned
+    table from it."""
+    ingest_tables(spark, members, lines, paths, start, end, check_archive=check_archive)
+    clean_tables(spark, paths, date_buckets)
 
 
 def run_drive_analysis(
