@@ -59,7 +59,9 @@ def replace_raw(raw: DataFrame, path: str) -> None:
 def read_raw(spark: SparkSession, path: str, with_partition: bool = False) -> DataFrame:
     """The raw table; ``month`` is kept only when asked for."""
     schema = _with_partition_field(RAW_SCHEMA)
-    table = spark.read.schema(schema).parquet(path)
+    # Tables written by a stream hold a second partition level per batch;
+    # only the table's own columns are kept.
+    table = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     if with_partition:
         return table
     return table.drop(PARTITION_COLUMN)
