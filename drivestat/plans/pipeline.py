@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from drivestat.operators import audit, cleaning, discovery, reports
 from drivestat.plans import storage
 from drivestat.plans.ingest import ingest
-from drivestat.schemas import DEFAULT_WINDOW_END, DEFAULT_WINDOW_START
+from drivestat.schemas import CLEANED_SCHEMA, DEFAULT_WINDOW_END, DEFAULT_WINDOW_START
 
 
 def choose_reports(analysis_types: Iterable[str | None] | None = None) -> list[str]:
@@ -246,3 +246,21 @@ def stacked_reports(spark: SparkSession, result: RunResult) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def resume_cleaning(spark: SparkSession, paths: TablePaths, date_buckets: int = 64) -> None:
+    """Finish a cleaning run that stopped part way.
+
+    Every month of the raw table's date range is cleaned again and replaces
+    its month of the cleaned table whole, so a month a stopped run left
+    half-written or written twice ends exactly right, and months already
+    complete are rewritten with the same rows. Running it again changes
+    nothing.
+    """
+    raw = storage.read_raw(spark, paths.raw)
+    extent = raw.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    if extent["first"] is None:
+        # No raw rows: the cleaned table is empty, whatever a stopped run left.
+        storage.replace_cleaned(spark.createDataFrame([], CLEANED_SCHEMA), paths.cleaned)
+        return
+    clean_range(spark, paths, extent["first"], extent["last"] + dt.timedelta(days=1), date_buckets)
