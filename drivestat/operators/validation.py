@@ -77,20 +77,42 @@ def read_lines(
     return dated.filter(in_window("file_date", start, end))
 
 
-def line_problem(max_length: int = MAX_TEXT_LENGTH) -> F.Column:
-    """Why a line makes its file bad, or NULL for a good line."""
+# Reasons a line makes its file bad, in order of precedence: a file is
+# rejected with the first reason any of its lines has.
+REASONS_IN_ORDER = (REASON_BAD_FAILURE, REASON_SHORT_LINE, REASON_TOO_LONG)
+
+
+def line_problem_rank(max_length: int = MAX_TEXT_LENGTH) -> F.Column:
+    """The 1-based position in ``REASONS_IN_ORDER`` of the line's problem, or
+    NULL for a good line. An integer, so the per-file minimum runs as a hash
+    aggregate."""
     short = ~F.col("has_failure")
     bad_failure = F.col("failure_text").isNotNull() & parse_int32("failure_text").isNull()
     too_long = F.coalesce(F.length("serial_number") > max_length, F.lit(False)) | F.coalesce(
         F.length("model") > max_length, F.lit(False)
     )
+    rank = {reason: i for i, reason in enumerate(REASONS_IN_ORDER, start=1)}
+    # A line has one problem: a short line is only short, whatever else.
     return (
-        F.when(short, REASON_SHORT_LINE)
-        .when(bad_failure, REASON_BAD_FAILURE)
-        .when(too_long, REASON_TOO_LONG)
+        F.when(short, rank[REASON_SHORT_LINE])
+        .when(bad_failure, rank[REASON_BAD_FAILURE])
+        .when(too_long, rank[REASON_TOO_LONG])
     )
 
 
+def reason_of_rank(rank: F.Column) -> F.Column:
+    """The reason text of a rank from :func:`line_problem_rank`."""
+    out = F.lit(None).cast("string")
+    for i, reason in reversed(list(enumerate(REASONS_IN_ORDER, start=1))):
+        out = F.when(rank == i, reason).otherwise(out)
+    return out
+
+
+def line_problem(max_length: int = MAX_TEXT_LENGTH) -> F.Column:
+    """Why a line makes its file bad, or NULL for a good line."""
+    return reason_of_rank(line_problem_rank(max_length))
+
+
 def file_problems(read: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
     """One row per file of ``read``: ``archive, file_path, reason``, where
     ``reason`` is NULL for a good file.
@@ -99,7 +121,8 @@ def file_problems(read: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> DataFra
     file's lines sit together in the scan, so the exchange is about one small
     row per file.
     """
-    return read.groupBy(*FILE_KEY).agg(F.min(line_problem(max_length)).alias("reason"))
+    ranked = read.groupBy(*FILE_KEY).agg(F.min(line_problem_rank(max_length)).alias("rank"))
+    return ranked.select(*FILE_KEY, reason_of_rank(F.col("rank")).alias("reason"))
 
 
 def file_status(problems: DataFrame, listed: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ class Ingested:
     discovered: DataFrame
     windowed: DataFrame
     read: DataFrame
+    status: DataFrame
     rejects: DataFrame
     dropped: DataFrame
     accepted: DataFrame
@@ -101,6 +102,7 @@ def ingest(
         discovered=discovered,
         windowed=windowed,
         read=read,
+        status=status,
         rejects=rejects,
         dropped=dropped,
         accepted=accepted,

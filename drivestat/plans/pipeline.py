@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivestat.operators import audit, cleaning, discovery, reports
+from drivestat.operators import audit, cleaning, discovery, reports, validation
 from drivestat.plans import storage
 from drivestat.plans.ingest import ingest
-from drivestat.schemas import CLEANED_SCHEMA, DEFAULT_WINDOW_END, DEFAULT_WINDOW_START
+from drivestat.schemas import CLEANED_SCHEMA, DEFAULT_WINDOW_END, DEFAULT_WINDOW_START, REASON_BAD_NAME
 
 
 def choose_reports(analysis_types: Iterable[str | None] | None = None) -> list[str]:
@@ -119,13 +119,24 @@ def ingest_tables(
 ) -> None:
     """Load the source into a raw table rewritten from empty.
 
-    Member names are checked before anything is written. Rejected files go to
-    the rejects table, and the per-file audit (window, rejection, rows loaded)
-    is computed from the stored raw table, so the lines are read only once.
+    Member names are checked before anything is written. The per-file status
+    (one small row per file: its first problem, and whether it is listed) is
+    computed once and stored; the rejects table and the raw write both read
+    it, so the lines are aggregated once and scanned once more for the rows.
+    The per-file audit (window, rejection, rows loaded) is computed from the
+    stored tables.
     """
     parts = ingest(members, lines, start, end, check_archive=check_archive, bad_names=bad_names)
-    storage.write_rejects(parts.rejects, paths.rejects)
-    storage.replace_raw(parts.raw, paths.raw)
+    status_path = paths.audit_table("file_status")
+    parts.status.write.mode("overwrite").parquet(status_path)
+    status = spark.read.parquet(status_path)
+    rejects = validation.rejected_files(status)
+    if bad_names == "reject":
+        named = parts.rejects.filter(F.col("reason") == F.lit(REASON_BAD_NAME))
+        rejects = rejects.unionByName(named)
+    storage.write_rejects(rejects, paths.rejects)
+    accepted = validation.reject_bad_files(parts.read, validation.dropped_files(status))
+    storage.replace_raw(validation.raw_rows(accepted), paths.raw)
     stored = storage.read_raw(spark, paths.raw)
     counts = audit.file_load_counts(
         discovery.with_file_date(parts.discovered),
