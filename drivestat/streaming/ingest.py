@@ -90,10 +90,6 @@ def _overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> Non
     )
 
 
-def _relative_path(root_uri: str) -> F.Column:
-    return F.expr(f"substring(path, {len(root_uri) + 1})")
-
-
 class ArrivalIngest:
     """The arrival-driven ingest of one landing folder into ``paths``."""
 
@@ -114,10 +110,7 @@ class ArrivalIngest:
         self.end = end
         self.files_per_batch = files_per_batch
         self.daily = daily
-        jvm = spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(landing)
-        fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.root_uri = fs.makeQualified(base).toString().rstrip("/") + "/"
+        self.root_uri = csv_files.qualified_root(spark, landing)
 
     # One micro-batch ---------------------------------------------------------
 
@@ -131,14 +124,11 @@ class ArrivalIngest:
 
     def _ingest_batch(self, files: DataFrame, batch_id: int) -> None:
         listed = files.select(
-            F.col("path"), _relative_path(self.root_uri).alias("relative_path"),
-            F.lit(0).cast("long").alias("modified_ms"),
+            csv_files.relative_path(self.root_uri).alias("relative_path"), "content"
         )
         members = csv_files.members_from_listing(listed, csv_files.ARCHIVE_MEMBER_PATTERN)
         wanted = csv_files.csv_member_paths(members, check_archive=True)
-        contents = wanted.join(files.select("path", "content"), "path").select(
-            "archive", "file_path", "content"
-        )
+        contents = wanted.select("archive", "file_path", "content")
         lines = csv_files.lines_from_contents(contents)
         parts = ingest(
             members.select("archive", "file_path"),
