@@ -91,18 +91,23 @@ def stage_row_counts(raw: DataFrame, report_input: DataFrame | None = None) -> D
     return stages.select("stage", F.col("row_count").cast("bigint"))
 
 
+def rows_loaded(raw: DataFrame) -> DataFrame:
+    """Raw rows per file: ``archive, file_path, rows_loaded``."""
+    return raw.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("rows_loaded"))
+
+
 def file_load_counts(
-    dated_members: DataFrame, rejects: DataFrame, raw: DataFrame, start, end
+    dated_members: DataFrame, rejects: DataFrame, loaded: DataFrame, start, end
 ) -> DataFrame:
     """Per discovered member with a valid date: whether it is in the window,
     whether it was rejected, and how many raw rows it loaded.
 
     ``dated_members`` is the discovery listing with ``file_date``; members with
-    no valid date are left out. Raw rows are counted per file before the join,
-    so the join is between two per-file tables.
+    no valid date are left out. ``loaded`` holds the rows loaded per file
+    (:func:`rows_loaded`, or the ingest's per-file status), so every join is
+    between per-file tables.
     """
     members = dated_members.filter(F.col("file_date").isNotNull())
-    loaded = raw.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("rows_loaded"))
     flagged = rejects.select(*FILE_KEY, F.lit(True).alias("is_rejected"))
     window = F.col("file_date").between(F.lit(start), F.lit(end))
     joined = members.join(flagged, list(FILE_KEY), "left").join(loaded, list(FILE_KEY), "left")

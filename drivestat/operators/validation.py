@@ -114,19 +114,22 @@ def line_problem(max_length: int = MAX_TEXT_LENGTH) -> F.Column:
 
 
 def file_problems(read: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
-    """One row per file of ``read``: ``archive, file_path, reason``, where
-    ``reason`` is NULL for a good file.
+    """One row per file of ``read``: ``archive, file_path, reason, n_lines``,
+    where ``reason`` is NULL for a good file and ``n_lines`` counts its lines.
 
     Partial aggregation keeps one row per file and task before the shuffle; a
     file's lines sit together in the scan, so the exchange is about one small
     row per file.
     """
-    ranked = read.groupBy(*FILE_KEY).agg(F.min(line_problem_rank(max_length)).alias("rank"))
-    return ranked.select(*FILE_KEY, reason_of_rank(F.col("rank")).alias("reason"))
+    ranked = read.groupBy(*FILE_KEY).agg(
+        F.min(line_problem_rank(max_length)).alias("rank"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+    return ranked.select(*FILE_KEY, reason_of_rank(F.col("rank")).alias("reason"), "n_lines")
 
 
 def file_status(problems: DataFrame, listed: DataFrame) -> DataFrame:
-    """Per file of the lines: ``archive, file_path, reason, listed``.
+    """Per file of the lines: ``archive, file_path, reason, listed, n_lines``.
 
     ``listed`` (one row per member key) is joined to the per-file problems,
     a join between two tables of one row per file.
@@ -134,7 +137,10 @@ def file_status(problems: DataFrame, listed: DataFrame) -> DataFrame:
     flags = listed.select(*FILE_KEY).distinct().withColumn("listed", F.lit(True))
     joined = problems.join(flags, list(FILE_KEY), "left")
     return joined.select(
-        *FILE_KEY, "reason", F.coalesce(F.col("listed"), F.lit(False)).alias("listed")
+        *FILE_KEY,
+        "reason",
+        F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),
+        "n_lines",
     )
 
 
@@ -145,6 +151,14 @@ def rejected_files(status: DataFrame) -> DataFrame:
     )
 
 
+def loaded_counts(status: DataFrame) -> DataFrame:
+    """Rows each loaded file puts in the raw table: ``archive, file_path,
+    rows_loaded``. A listed file without problems loads every line."""
+    return status.filter(F.col("listed") & F.col("reason").isNull()).select(
+        *FILE_KEY, F.col("n_lines").alias("rows_loaded")
+    )
+
+
 def dropped_files(status: DataFrame) -> DataFrame:
     """Keys of the files whose lines do not load: bad files and files that
     are not listed members."""

@@ -158,7 +158,11 @@ def file_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     parts = ingested(spark, folder)
     dated = discovery.with_file_date(parts.discovered)
     return audit.file_load_counts(
-        dated, parts.rejects, parts.raw, DEFAULT_WINDOW_START, DEFAULT_WINDOW_END
+        dated,
+        parts.rejects,
+        validation.loaded_counts(parts.status),
+        DEFAULT_WINDOW_START,
+        DEFAULT_WINDOW_END,
     )
 
 

@@ -123,8 +123,8 @@ def ingest_tables(
     (one small row per file: its first problem, and whether it is listed) is
     computed once and stored; the rejects table and the raw write both read
     it, so the lines are aggregated once and scanned once more for the rows.
-    The per-file audit (window, rejection, rows loaded) is computed from the
-    stored tables.
+    The per-file audit (window, rejection, rows loaded) comes from the stored
+    listing-sized tables, not from the raw rows.
     """
     parts = ingest(members, lines, start, end, check_archive=check_archive, bad_names=bad_names)
     status_path = paths.audit_table("file_status")
@@ -137,11 +137,10 @@ def ingest_tables(
     storage.write_rejects(rejects, paths.rejects)
     accepted = validation.reject_bad_files(parts.read, validation.dropped_files(status))
     storage.replace_raw(validation.raw_rows(accepted), paths.raw)
-    stored = storage.read_raw(spark, paths.raw)
     counts = audit.file_load_counts(
         discovery.with_file_date(parts.discovered),
         storage.read_rejects(spark, paths.rejects),
-        stored,
+        validation.loaded_counts(status),
         start,
         end,
     )
