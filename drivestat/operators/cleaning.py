@@ -75,16 +75,31 @@ def clean(raw: DataFrame) -> DataFrame:
     return deduped.select("date", "model", F.col("failure").cast("bigint").alias("failure"))
 
 
-def clean_by_date_buckets(raw: DataFrame, buckets: int = 64) -> DataFrame:
-    """Cleaned rows, partitioned for a write partitioned by month.
-
-    The single shuffle of cleaning is keyed on ``(date, bucket)``, where the
-    bucket is a hash of the serial number modulo ``buckets``. Since the bucket
-    is a function of the serial, de-duplicating over the four columns plus the
-    bucket gives the same rows, and Spark reuses that partitioning for the
-    de-duplication. Each task then holds few dates, so it writes few month
-    folders, and one busy date is spread over ``buckets`` tasks.
+# Fewest serial-hash buckets per date; more are used when the session has more
+# shuffle partitions, so one busy date can spread over every task.
+MIN_DATE_BUCKETS = 64
+
+
+def default_buckets(raw: DataFrame) -> int:
+    """Buckets per date: the session's shuffle partitions, at least
+    ``MIN_DATE_BUCKETS``."""
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_DATE_BUCKETS, partitions)
+
+
+def clean_by_date_buckets(raw: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Cleaned rows from one shuffle keyed on ``(date, bucket)``.
+
+    The bucket is a hash of the serial number modulo ``buckets`` (default:
+    see :func:`default_buckets`). Since the bucket is a function of the
+    serial, de-duplicating over the four columns plus the bucket gives the
+    same rows, and Spark reuses that partitioning for the de-duplication, so
+    cleaning shuffles once. One busy date is spread over ``buckets`` keys.
+    A task holds keys of any dates, so a write partitioned by month opens a
+    file per month the task holds; cleaning a few months per job (see
+    ``pipeline.clean_tables``) bounds that on very large tables.
     """
+    buckets = buckets or default_buckets(raw)
     valid = valid_rows(raw)
     bucket = F.pmod(F.xxhash64("serial_number"), F.lit(buckets))
     salted = valid.withColumn("_bucket", bucket).repartition("date", "_bucket")

@@ -147,12 +147,35 @@ def ingest_tables(
     counts.write.mode("overwrite").parquet(paths.audit_table("file_load_counts"))
 
 
-def clean_tables(spark: SparkSession, paths: TablePaths, date_buckets: int = 64) -> None:
-    """Rebuild the cleaned table from the stored raw table (static overwrite,
-    so no month of an earlier table survives) and record the row counts of
-    each stage, the stored cleaned table being the report input."""
+def clean_tables(
+    spark: SparkSession,
+    paths: TablePaths,
+    date_buckets: int | None = None,
+    months_per_job: int | None = None,
+) -> None:
+    """Rebuild the cleaned table from the stored raw table, from empty, and
+    record the row counts of each stage, the stored cleaned table being the
+    report input.
+
+    By default one job cleans every month. With ``months_per_job`` the table
+    is emptied and then rebuilt that many months per job: each job shuffles
+    only its months, and its tasks write into only those month folders, which
+    bounds the shuffle and the number of files per job on very large tables.
+    """
     raw = storage.read_raw(spark, paths.raw)
-    storage.replace_cleaned(cleaning.clean_by_date_buckets(raw, date_buckets), paths.cleaned)
+    if months_per_job is None:
+        storage.replace_cleaned(cleaning.clean_by_date_buckets(raw, date_buckets), paths.cleaned)
+    else:
+        storage.replace_cleaned(spark.createDataFrame([], CLEANED_SCHEMA), paths.cleaned)
+        stored = storage.read_raw(spark, paths.raw, with_partition=True)
+        # One value per month folder of the raw table.
+        months = sorted(
+            r[0] for r in stored.select(storage.PARTITION_COLUMN).distinct().collect()
+        )
+        for i in range(0, len(months), months_per_job):
+            group = months[i : i + months_per_job]
+            _, after = storage.widen_to_months(group[0], group[-1] + dt.timedelta(days=1))
+            clean_range(spark, paths, group[0], after, date_buckets)
     stored = storage.read_cleaned(spark, paths.cleaned, ("date",))
     counts = audit.stage_row_counts(raw, stored)
     counts.write.mode("overwrite").parquet(paths.audit_table("stage_row_counts"))
@@ -163,7 +186,7 @@ def clean_range(
     paths: TablePaths,
     start: dt.date,
     end: dt.date,
-    date_buckets: int = 64,
+    date_buckets: int | None = None,
 ) -> None:
     """Clean the raw rows of ``[start, end)``, widened to whole months, and
     replace those months of the cleaned table; other months stay.
@@ -185,7 +208,7 @@ def build_tables(
     start: dt.date = DEFAULT_WINDOW_START,
     end: dt.date = DEFAULT_WINDOW_END,
     check_archive: bool = True,
-    date_buckets: int = 64,
+    date_buckets: int | None = None,
 ) -> None:
     """Ingest into a raw table rewritten from empty, then rebuild the cleaned
     table from it."""
@@ -258,7 +281,7 @@ def stacked_reports(spark: SparkSession, result: RunResult) -> DataFrame:
     return out
 
 
-def resume_cleaning(spark: SparkSession, paths: TablePaths, date_buckets: int = 64) -> None:
+def resume_cleaning(spark: SparkSession, paths: TablePaths, date_buckets: int | None = None) -> None:
     """Finish a cleaning run that stopped part way.
 
     Every month of the raw table's date range is cleaned again and replaces

@@ -93,9 +93,7 @@ def write_cleaned_months(cleaned: DataFrame, path: str) -> None:
     """Replace, whole, every month present in ``cleaned``; keep the others.
 
     Dynamic partition overwrite stages the new files and swaps each touched
-    month folder at commit, so readers never see a half-written month. Pass
-    rows clustered by date (see ``cleaning.clean_by_date_buckets``) so each
-    task writes few month folders.
+    month folder at commit, so readers never see a half-written month.
     """
     rows = with_month(cleaned.select(*CLEANED_SCHEMA.fieldNames()))
     (

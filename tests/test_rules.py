@@ -147,3 +147,20 @@ def test_surrogate_ids_are_unique_and_keep_every_row(spark):
     assert with_id.select("id").distinct().count() == 500
     assert sorted(tuple(r) for r in with_id.drop("id").collect()) == sorted(rows)
     assert with_id.filter(F.col("id").isNull()).count() == 0
+
+
+def test_cleaning_a_few_months_per_job_gives_the_same_table(spark, sf0001):
+    from drivestat.plans import catalog, pipeline, storage
+    from drivestat.session import work_dir
+
+    whole = pipeline.TablePaths.under(work_dir(spark, "whole"))
+    pipeline.build_tables(spark, catalog.members(spark, sf0001), catalog.lines(spark, sf0001), whole)
+    stepped = pipeline.TablePaths.under(work_dir(spark, "stepped"))
+    pipeline.ingest_tables(spark, catalog.members(spark, sf0001), catalog.lines(spark, sf0001), stepped)
+    pipeline.clean_tables(spark, stepped, months_per_job=5)
+
+    def rows(p):
+        return sorted(tuple(r) for r in storage.read_cleaned(spark, p.cleaned).collect())
+
+    assert rows(stepped) == rows(whole)
+    assert len(rows(whole)) > 0
