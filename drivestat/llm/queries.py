@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivestat.llm import line_runs, mixing, packing, quality, shards, toxicity
+from drivestat.llm import line_runs, mixing, near_copies, packing, quality, repeated_spans, shards, toxicity
 
 
 def read_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -70,3 +70,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.col("document.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "base_failed", "kept", "char_distance", "word_distance",
     )
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return near_copies.find_near_copies(read_documents(spark, folder, "doc_id", "text"), similarity=0.8)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages that an earlier one holds."""
+    cleaned = repeated_spans.remove_repeated_spans(read_documents(spark, folder, "doc_id", "text"))
+    return cleaned.select(F.col("document.doc_id").alias("doc_id"), "kept.n_sentences", "kept.n_removed", "kept.text")

@@ -15,10 +15,13 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from drivestat.llm.rows import packed
 
-_SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
+#: Where sentences end. A capital letter starts one even without an end mark
+#: before it, since passages are often pasted into the middle of a sentence.
+_END = re.compile(r"[.!?\n]+\s*|\s+(?=[A-ZÀ-ÖØ-Þ])")
 
 
 def sentence_runs(text: str, min_words: int) -> tuple[list[str], list[tuple[bytes, int, int]]]:
@@ -27,7 +30,8 @@ def sentence_runs(text: str, min_words: int) -> tuple[list[str], list[tuple[byte
     The sentences joined give the text again. Case and white space make no
     difference to a hash.
     """
-    sentences = [s for s in _SENTENCE.findall(text) if s]
+    ends = [0, *(found.end() for found in _END.finditer(text)), len(text)]
+    sentences = [text[a:b] for a, b in zip(ends, ends[1:]) if b > a]
     words = [s.lower().split() for s in sentences]
     spans, held, end = [], 0, 0
     for start in range(len(sentences)):  # forwards: the shortest run from each start
@@ -60,7 +64,7 @@ def _runs(min_words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
 
 
 def _without_repeats(min_words: int):
-    @F.pandas_udf("text string, n_sentences long, n_removed long")
+    @F.pandas_udf(StructType().add("text", "string").add("n_sentences", "long").add("n_removed", "long"))
     def clean(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         rows = []
         for text, elsewhere in zip(texts, repeated, strict=True):

@@ -58,3 +58,15 @@ def word_runs(hashes: Column, length: int) -> Column:
         hashes, lambda first, i: F.xxhash64(first, *[F.get(hashes, i + n) for n in range(1, length)])
     )
     return F.slice(runs, F.lit(1), F.greatest(F.size(hashes) - (length - 1), F.lit(1)))
+
+
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Keeps the rows where a costly boolean column is true.
+
+    Spark moves a plain filter below the steps that make the column, copying
+    all of their expressions into it, but not below a column that depends on the
+    row's place. Row numbers are never negative, so the copied column is true
+    exactly when the given one is.
+    """
+    placed = F.when(F.monotonically_increasing_id() >= 0, F.col(condition))
+    return rows.withColumn("_kept_here", placed).where("_kept_here").drop("_kept_here")
