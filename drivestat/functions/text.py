@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer field: optional surrounding spaces, an optional sign, decimal digits.
-INT_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+# An integer field: optional surrounding spaces, an optional sign, decimal digits,
+# and nothing after them (``$`` would allow a line break).
+INT_TEXT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -25,19 +25,13 @@ from drivestat.schemas import (
     REASON_BAD_NAME,
 )
 
-# How many offending names an error message lists at most.
-MAX_NAMES_IN_ERROR = 1000
-
 
 class BadFileNameError(ValueError):
     """Raised when CSV members have names that are not dates."""
 
-    def __init__(self, names: list[str], total: int):
-        shown = ", ".join(names)
-        more = f" (and {total - len(names)} more)" if total > len(names) else ""
-        super().__init__(f"{total} CSV member(s) have no date in their name: {shown}{more}")
+    def __init__(self, names: list[str]):
+        super().__init__(f"{len(names)} CSV member(s) have no date in their name: {', '.join(names)}")
         self.names = names
-        self.total = total
 
 
 @dataclass
@@ -56,15 +50,11 @@ class Ingested:
 
 def check_file_names(discovered: DataFrame) -> None:
     """Raise :class:`BadFileNameError` when a discovered member's name is not a
-    date. Runs one small job over the listing; at most a bounded number of
-    names reach the driver."""
+    date. Runs one small job over the listing; every misnamed member is named."""
     bad = discovery.bad_file_names(discovered)
-    found = bad.select(
-        F.concat_ws("!", "archive", "file_path").alias("name")
-    ).orderBy("name").limit(MAX_NAMES_IN_ERROR + 1).collect()
+    found = bad.select(F.concat_ws("!", "archive", "file_path").alias("name")).orderBy("name").collect()
     if found:
-        total = bad.count() if len(found) > MAX_NAMES_IN_ERROR else len(found)
-        raise BadFileNameError([r["name"] for r in found[:MAX_NAMES_IN_ERROR]], total)
+        raise BadFileNameError([r["name"] for r in found])
 
 
 def ingest(

@@ -198,6 +198,10 @@ def clean_range(
     first, after = storage.widen_to_months(start, end)
     raw = storage.read_raw_range(spark, paths.raw, first, after)
     storage.write_cleaned_months(cleaning.clean_by_date_buckets(raw, date_buckets), paths.cleaned)
+    # A month without valid raw rows has no new rows that would replace its old ones.
+    filled = storage.months_of(cleaning.valid_rows(raw))
+    held = storage.months_of(storage.read_cleaned(spark, paths.cleaned, ("date",)), first, after)
+    storage.empty_cleaned_months(spark, paths.cleaned, held - filled)
 
 
 def build_tables(
@@ -290,10 +294,12 @@ def resume_cleaning(spark: SparkSession, paths: TablePaths, date_buckets: int |
     complete are rewritten with the same rows. Running it again changes
     nothing.
     """
-    raw = storage.read_raw(spark, paths.raw)
-    extent = raw.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
-    if extent["first"] is None:
+    raw = storage.read_raw(spark, paths.raw).select("date")
+    if raw.isEmpty():
         # No raw rows: the cleaned table is empty, whatever a stopped run left.
         storage.replace_cleaned(spark.createDataFrame([], CLEANED_SCHEMA), paths.cleaned)
         return
+    # Months that only the cleaned table holds are covered too, so that they end empty.
+    dates = raw.union(storage.read_cleaned(spark, paths.cleaned, ("date",)))
+    extent = dates.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
     clean_range(spark, paths, extent["first"], extent["last"] + dt.timedelta(days=1), date_buckets)

@@ -104,6 +104,20 @@ def write_cleaned_months(cleaned: DataFrame, path: str) -> None:
     )
 
 
+def months_of(rows: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> set[dt.date]:
+    """The months in which ``rows`` has dates, within ``[start, end)`` if given."""
+    if start and end:
+        rows = rows.filter((F.col("date") >= start) & (F.col("date") < end))
+    return {r[0] for r in rows.select(month_start("date")).distinct().collect()}
+
+
+def empty_cleaned_months(spark: SparkSession, path: str, months: set[dt.date]) -> None:
+    """Replace the given months of the cleaned table by empty ones."""
+    nothing = spark.createDataFrame([], CLEANED_SCHEMA)
+    for month in sorted(months):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION_COLUMN}={month}")
+
+
 def replace_cleaned(cleaned: DataFrame, path: str) -> None:
     """Write the cleaned table from empty (static overwrite)."""
     rows = with_month(cleaned.select(*CLEANED_SCHEMA.fieldNames()))
