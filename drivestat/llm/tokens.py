@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 
 #: Separators for Python's split, but not white space for a tokenizer.
 _CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
-_MOST_KEPT = 500_000
+_MOST_CHUNKS = 500_000
+_MOST_WORDS = 1_200_000
 
 
 class WordTokenizer:
@@ -56,7 +57,7 @@ class WordTokenizer:
         """Adds the ids of new chunks, tokenizing only words that are new as well."""
         cut = {chunk: self._cut(chunk) for chunk in chunks}
         words = set().union(*cut.values())
-        if len(self._words) > _MOST_KEPT:
+        if len(self._words) > _MOST_WORDS:
             self._words.clear()
         new = list(words.difference(self._words))
         if new:
@@ -75,7 +76,7 @@ class WordTokenizer:
             text.split() if self._pattern and not any(s in text for s in self._whole_only) else None
             for text in texts
         ]
-        if len(self._chunks) > _MOST_KEPT:
+        if len(self._chunks) > _MOST_CHUNKS:
             self._chunks.clear()
         self._learn(set().union(*filter(None, cut)).difference(self._chunks))
         ids_of = self._chunks.__getitem__
