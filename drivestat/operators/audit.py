@@ -7,7 +7,7 @@ listings happen on those small results, never on the rows themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivestat.operators.cleaning import CLEANING_COLUMNS
@@ -52,11 +52,10 @@ def stage_row_counts(raw: DataFrame, report_input: DataFrame | None = None) -> D
     """Row counts per stage: raw, complete, valid, deduplicated, cleaned and
     report_input, as one row per stage.
 
-    The first four come from one pass over the raw rows: plain counts, plus a
-    distinct count of valid quadruples (one shuffle on the quadruple hash).
-    Cleaning drops only a column after de-duplication, so ``cleaned`` equals
-    ``deduplicated``. ``report_input`` counts the stored cleaned table when it
-    is given, and equals ``cleaned`` otherwise.
+    The first three are plain counts over the raw rows. Cleaning drops only a
+    column after de-duplication, so the last three are equal: they count the
+    stored cleaned table ``report_input`` where it is given, and otherwise the
+    distinct valid quadruples (one shuffle on the quadruple hash).
     """
     complete = None
     for name in CLEANING_COLUMNS:
@@ -64,36 +63,18 @@ def stage_row_counts(raw: DataFrame, report_input: DataFrame | None = None) -> D
         complete = test if complete is None else complete & test
     valid = complete & F.col("failure").isin(0, 1)
     quad = F.when(valid, F.struct(*CLEANING_COLUMNS))
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(complete).alias("complete"),
-        F.count_if(valid).alias("valid"),
-        F.count_distinct(quad).alias("deduplicated"),
-    )
-    pairs = [
-        ("raw", "raw"),
-        ("complete", "complete"),
-        ("valid", "valid"),
-        ("deduplicated", "deduplicated"),
-        ("cleaned", "deduplicated"),
-    ]
+    before = {"raw": F.count(F.lit(1)), "complete": F.count_if(complete), "valid": F.count_if(valid)}
+    after = ("deduplicated", "cleaned", "report_input")
     if report_input is None:
-        pairs.append(("report_input", "deduplicated"))
-    args = [F.lit(len(pairs))]
-    for stage, column in pairs:
-        args += [F.lit(stage), F.col(column)]
-    stages = counts.select(F.stack(*args).alias("stage", "row_count"))
-    if report_input is not None:
-        tail = report_input.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit("report_input").alias("stage"), "row_count"
-        )
-        stages = stages.unionByName(tail)
-    return stages.select("stage", F.col("row_count").cast("bigint"))
+        return _stages(raw, before | dict.fromkeys(after, F.count_distinct(quad)))
+    return _stages(raw, before).unionByName(_stages(report_input, dict.fromkeys(after, F.count(F.lit(1)))))
 
 
-def rows_loaded(raw: DataFrame) -> DataFrame:
-    """Raw rows per file: ``archive, file_path, rows_loaded``."""
-    return raw.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("rows_loaded"))
+def _stages(rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """One row per stage with its count, all taken in one pass over ``rows``."""
+    counted = rows.agg(*[count.alias(stage) for stage, count in counts.items()])
+    pairs = [part for stage in counts for part in (F.lit(stage), F.col(stage))]
+    return counted.select(F.stack(F.lit(len(counts)), *pairs).alias("stage", "row_count"))
 
 
 def file_load_counts(
@@ -104,8 +85,8 @@ def file_load_counts(
 
     ``dated_members`` is the discovery listing with ``file_date``; members with
     no valid date are left out. ``loaded`` holds the rows loaded per file
-    (:func:`rows_loaded`, or the ingest's per-file status), so every join is
-    between per-file tables.
+    (from the ingest's per-file status), so every join is between per-file
+    tables.
     """
     members = dated_members.filter(F.col("file_date").isNotNull())
     flagged = rejects.select(*FILE_KEY, F.lit(True).alias("is_rejected"))
@@ -120,28 +101,26 @@ def file_load_counts(
     )
 
 
-def conflicting_flag_drive_days(deduped: DataFrame) -> DataFrame:
+def conflicting_flag_drive_days(valid: DataFrame) -> DataFrame:
     """Drive-days with both a 0 and a 1 row, over any model texts."""
-    flags = deduped.groupBy("date", "serial_number").agg(
+    flags = valid.groupBy("date", "serial_number").agg(
         F.min("failure").alias("lo"), F.max("failure").alias("hi")
     )
     return flags.filter((F.col("lo") == 0) & (F.col("hi") == 1)).select("date", "serial_number")
 
 
-def multi_model_drive_days(deduped: DataFrame) -> DataFrame:
+def multi_model_drive_days(valid: DataFrame) -> DataFrame:
     """Drive-days whose serial appears under two or more model texts, with the
     sorted distinct texts.
 
-    The texts are made distinct per drive-day first, and a drive-day's texts
-    are collected only when there are at least two of them.
+    The first and last text tell which drive-days have several; only the texts
+    of those few are collected.
     """
-    texts = deduped.select("date", "serial_number", "model").distinct()
-    grouped = texts.groupBy("date", "serial_number").agg(
-        F.count(F.lit(1)).alias("n"), F.collect_list("model").alias("models")
-    )
-    return grouped.filter(F.col("n") >= 2).select(
-        "date", "serial_number", F.array_sort("models").alias("models")
-    )
+    day = ["date", "serial_number"]
+    ends = valid.groupBy(*day).agg(F.min("model").alias("first"), F.max("model").alias("last"))
+    several = ends.filter(F.col("first") != F.col("last")).select(*day)
+    texts = valid.select(*day, "model").join(several, day, "left_semi")
+    return texts.groupBy(*day).agg(F.array_sort(F.collect_set("model")).alias("models"))
 
 
 def file_date_mismatch(accepted: DataFrame) -> DataFrame:

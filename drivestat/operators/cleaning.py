@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drivestat.functions.dates import month_start
+
 CLEANING_COLUMNS = ("date", "serial_number", "model", "failure")
 
 # A date written as text somewhere holds four digits, '-', two digits, '-',
@@ -75,33 +77,22 @@ def clean(raw: DataFrame) -> DataFrame:
     return deduped.select("date", "model", F.col("failure").cast("bigint").alias("failure"))
 
 
-# Fewest serial-hash buckets per date; more are used when the session has more
-# shuffle partitions, so one busy date can spread over every task.
-MIN_DATE_BUCKETS = 64
-
-
-def default_buckets(raw: DataFrame) -> int:
-    """Buckets per date: the session's shuffle partitions, at least
-    ``MIN_DATE_BUCKETS``."""
-    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(MIN_DATE_BUCKETS, partitions)
+def clean_by_month_buckets(raw: DataFrame, n_months: int) -> DataFrame:
+    """Cleaned rows from one shuffle that also suits a table stored by month.
 
-
-def clean_by_date_buckets(raw: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Cleaned rows from one shuffle keyed on ``(date, bucket)``.
-
-    The bucket is a hash of the serial number modulo ``buckets`` (default:
-    see :func:`default_buckets`). Since the bucket is a function of the
-    serial, de-duplicating over the four columns plus the bucket gives the
-    same rows, and Spark reuses that partitioning for the de-duplication, so
-    cleaning shuffles once. One busy date is spread over ``buckets`` keys.
-    A task holds keys of any dates, so a write partitioned by month opens a
-    file per month the task holds; cleaning a few months per job (see
-    ``pipeline.clean_tables``) bounds that on very large tables.
+    Rows are dealt by month and a hash of date and serial number, in about two
+    buckets per shuffle partition over all ``n_months`` months. Both are
+    functions of the row's own key, so de-duplication reuses the partitioning,
+    one busy date is spread over its month's buckets, and a write partitioned by
+    month makes files in proportion to the tasks, not to tasks times months.
     """
-    buckets = buckets or default_buckets(raw)
-    valid = valid_rows(raw)
-    bucket = F.pmod(F.xxhash64("serial_number"), F.lit(buckets))
-    salted = valid.withColumn("_bucket", bucket).repartition("date", "_bucket")
-    deduped = salted.dropDuplicates([*CLEANING_COLUMNS, "_bucket"])
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = -(-2 * partitions // max(n_months, 1))
+    dealt = valid_rows(raw).withColumns(
+        {
+            "_month": month_start("date"),
+            "_bucket": F.pmod(F.xxhash64("date", "serial_number"), F.lit(buckets)),
+        }
+    )
+    deduped = dealt.repartition("_month", "_bucket").dropDuplicates([*CLEANING_COLUMNS, "_month", "_bucket"])
     return deduped.select("date", "model", F.col("failure").cast("bigint").alias("failure"))

@@ -104,13 +104,20 @@ def file_order(discovered: DataFrame) -> DataFrame:
     """Reading order of the discovered members, as a dense 1-based position.
 
     Orders by the first ten characters of the base name, then archive, then
-    path, by code point. The listing has one row per member, so the global
-    sort is over metadata only; it changes no report value.
+    path, by code point. Members are numbered within their ten characters (a
+    date, as a rule) and moved up by the number of members before them; only
+    the counts, one row per date, are ordered as a whole.
     """
-    key = F.substring(base_name("file_path"), 1, 10)
-    order = Window.orderBy(key.asc(), F.col("archive").asc(), F.col("file_path").asc())
-    return discovered.select(
-        "archive", "file_path", F.row_number().over(order).cast("bigint").alias("position")
+    keyed = discovered.select("archive", "file_path", F.substring(base_name("file_path"), 1, 10).alias("key"))
+    before = Window.orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = keyed.groupBy("key").count().select(
+        "key", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")
+    )
+    within = Window.partitionBy("key").orderBy("archive", "file_path")
+    return (
+        keyed.withColumn("place", F.row_number().over(within))
+        .join(offsets, "key")
+        .select("archive", "file_path", (F.col("offset") + F.col("place")).alias("position"))
     )
 
 

@@ -47,11 +47,3 @@ def interval_days(intervals: DataFrame) -> DataFrame:
     """
     days = F.sequence("start_date", F.date_sub("end_date", 1))
     return intervals.select("start_date", "end_date", F.explode(days).alias("date"))
-
-
-def date_range_scan(raw: DataFrame, start, end) -> DataFrame:
-    """Raw rows with ``start <= date < end``; empty for an empty or inverted
-    range."""
-    return raw.filter(
-        (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))
-    ).select("date", "serial_number", "model", "failure")

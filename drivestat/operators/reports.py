@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivestat.functions.brand import brand_of
-from drivestat.schemas import BRAND_RULES, DEFAULT_BRAND
+from drivestat.operators import cleaning
+from drivestat.schemas import BRAND_RULES, DEFAULT_BRAND, FILE_KEY
 
 # Years a yearly report can hold with the default ingest window.
 REPORT_YEARS = (2019, 2020, 2021, 2022, 2023)
@@ -127,3 +128,66 @@ def report_preview(report: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """The ``n`` rows with the smallest keys, in key order (a top-n: each
     task keeps only its own first ``n`` rows)."""
     return report.orderBy(*[F.col(k).asc() for k in keys]).limit(n)
+
+
+def site_daily_summary(raw: DataFrame) -> DataFrame:
+    """Per date and site: cleaned rows, their failures, and the failed share.
+
+    The site is the fourth part of the archive name (``data_Q3_2021_s041.zip``
+    is of ``s041``), NULL if it has none. Rows are de-duplicated within a site.
+    """
+    parts = F.split(F.regexp_replace("archive", r"\.zip\z", ""), "_")
+    sited = raw.select(F.get(parts, F.lit(3)).alias("site"), *cleaning.CLEANING_COLUMNS)
+    valid = cleaning.failure_domain_filter(cleaning.drop_incomplete_rows(sited))
+    counts = valid.distinct().groupBy("date", "site").agg(
+        F.count(F.lit(1)).alias("drive_count"),
+        F.sum("failure").cast("bigint").alias("drive_failures"),
+    )
+    return counts.withColumn("failure_share", F.col("drive_failures") / F.col("drive_count"))
+
+
+def annual_failure_rates(
+    valid: DataFrame,
+    rules: Sequence[tuple[str, str]] = BRAND_RULES,
+    default: str = DEFAULT_BRAND,
+) -> DataFrame:
+    """Per year and model: drive-days, failed drives, and failures per 100
+    drives that run a whole year.
+
+    A drive fails once, on the first date with a failure flag, under every model
+    text flagged on that date. Only flagged rows, a small part of all, are
+    ordered per drive.
+    """
+    key = [F.year("date").cast("int").alias("year"), "model"]
+    days = valid.select("date", "serial_number", "model").distinct()
+    days = days.groupBy(*key).agg(F.count(F.lit(1)).alias("drive_days"))
+    failed = valid.filter(F.col("failure") == 1).select("date", "serial_number", "model").distinct()
+    place = F.rank().over(Window.partitionBy("serial_number").orderBy("date"))
+    first = failed.withColumn("place", place).filter(F.col("place") == 1)
+    failures = first.groupBy(*key).agg(F.count(F.lit(1)).alias("failures"))
+    counts = days.join(failures, ["year", "model"], "left").fillna(0, ["failures"])
+    return counts.select(
+        "year", "model", brand_of("model", rules, default).alias("brand"), "drive_days", "failures",
+        (F.lit(36500.0) * F.col("failures") / F.col("drive_days")).alias("failure_rate"),
+    )
+
+
+def daily_updates(raw: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The dates whose daily counts changed with each quarter's arriving files,
+    and their new counts: ``batch_start, date, drive_count, drive_failures``.
+
+    ``arrivals`` has one row per file with ``arrived_at``. A cleaned row counts
+    from the first quarter (UTC) that brought it, so copies that arrive later
+    change nothing, and the counts of a quarter are running sums over its date.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
+    quarters = arrivals.select(*FILE_KEY, F.trunc(day, "quarter").alias("batch_start"))
+    rows = cleaning.failure_domain_filter(cleaning.drop_incomplete_rows(raw)).join(quarters, list(FILE_KEY))
+    new = rows.groupBy(*cleaning.CLEANING_COLUMNS).agg(F.min("batch_start").alias("batch_start"))
+    grown = new.groupBy("batch_start", "date").agg(F.count(F.lit(1)).alias("n"), F.sum("failure").alias("failed"))
+    so_far = Window.partitionBy("date").orderBy("batch_start")
+    return grown.select(
+        "batch_start", "date",
+        F.sum("n").over(so_far).alias("drive_count"),
+        F.sum("failed").over(so_far).cast("bigint").alias("drive_failures"),
+    )

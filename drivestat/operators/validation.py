@@ -108,11 +108,6 @@ def reason_of_rank(rank: F.Column) -> F.Column:
     return out
 
 
-def line_problem(max_length: int = MAX_TEXT_LENGTH) -> F.Column:
-    """Why a line makes its file bad, or NULL for a good line."""
-    return reason_of_rank(line_problem_rank(max_length))
-
-
 def file_problems(read: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
     """One row per file of ``read``: ``archive, file_path, reason, n_lines``,
     where ``reason`` is NULL for a good file and ``n_lines`` counts its lines.

@@ -65,7 +65,8 @@ def ingested(
     start: dt.date = DEFAULT_WINDOW_START,
     end: dt.date = DEFAULT_WINDOW_END,
 ) -> Ingested:
-    return ingest(members(spark, folder), lines(spark, folder), start, end)
+    status = f"{work_dir(spark, 'status')}/file_status"
+    return ingest(members(spark, folder), lines(spark, folder), status, start, end)
 
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +81,15 @@ def deduped(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.deduplicate(cleaning.valid_rows(raw(spark, folder)))
 
 
-def intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return periods.month_intervals(periods.date_extent(raw(spark, folder)))
+def extent(parts: Ingested) -> DataFrame:
+    """First and last date of the raw rows, from the loaded files: all rows of a
+    file have its date."""
+    files = discovery.with_file_date(validation.loaded_counts(parts.status))
+    return periods.date_extent(files.withColumnRenamed("file_date", "date"))
+
+
+def intervals(parts: Ingested) -> DataFrame:
+    return periods.month_intervals(extent(parts))
 
 
 # Discovery and file dates ---------------------------------------------------
@@ -198,20 +206,11 @@ def extract_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_extent(spark: SparkSession, folder: str) -> DataFrame:
-    return periods.date_extent(raw(spark, folder))
+    return extent(ingested(spark, folder))
 
 
 def month_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return intervals(spark, folder)
-
-
-def date_range_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every interval's slice in turn: raw rows matched to their interval."""
-    rows = raw(spark, folder)
-    days = periods.interval_days(periods.month_intervals(periods.date_extent(rows)))
-    return rows.join(days.select("date"), "date").select(
-        "date", "serial_number", "model", "failure"
-    )
+    return intervals(ingested(spark, folder))
 
 
 # Reports and audits ---------------------------------------------------------
@@ -241,20 +240,26 @@ def report_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return reports.report_preview(yearly_brand_summary(spark, folder), ("year", "brand"), n)
 
 
+def site_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.site_daily_summary(raw(spark, folder))
+
+
+def annual_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.annual_failure_rates(cleaning.valid_rows(raw(spark, folder)))
+
+
 def failure_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return audit.failure_histogram(cleaned(spark, folder))
 
 
 def monthly_failure_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    rows = raw(spark, folder)
-    spans = periods.month_intervals(periods.date_extent(rows))
-    return audit.monthly_failure_histogram(cleaning.clean(rows), spans)
+    parts = ingested(spark, folder)
+    return audit.monthly_failure_histogram(cleaning.clean(parts.raw), intervals(parts))
 
 
 def interval_clean_counts(spark: SparkSession, folder: str) -> DataFrame:
-    rows = raw(spark, folder)
-    spans = periods.month_intervals(periods.date_extent(rows))
-    return audit.interval_clean_counts(rows, cleaning.clean(rows), spans)
+    parts = ingested(spark, folder)
+    return audit.interval_clean_counts(parts.raw, cleaning.clean(parts.raw), intervals(parts))
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,11 +267,11 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_flag_drive_days(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.conflicting_flag_drive_days(deduped(spark, folder))
+    return audit.conflicting_flag_drive_days(cleaning.valid_rows(raw(spark, folder)))
 
 
 def multi_model_drive_days(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.multi_model_drive_days(deduped(spark, folder))
+    return audit.multi_model_drive_days(cleaning.valid_rows(raw(spark, folder)))
 
 
 def dedup_losses_per_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,6 +323,27 @@ def date_range_tables(spark: SparkSession, folder: str) -> pipeline.TablePaths:
     return paths
 
 
+def date_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored raw rows from the start of the first month interval to the end
+    of the last, reading only the months in between."""
+    paths = date_range_tables(spark, folder)
+    spans = periods.month_intervals(periods.date_extent(storage.read_raw(spark, paths.raw)))
+    bounds = spans.agg(F.min("start_date"), F.max("end_date")).first()
+    rows = storage.read_raw_range(spark, paths.raw, *bounds)
+    return rows.select("date", "serial_number", "model", "failure")
+
+
+def daily_updates_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of daily counts that changed with each quarter's arrivals, stored
+    by quarter and read back."""
+    arrived = F.timestamp_seconds(F.min(F.unix_seconds("arrived_at")))
+    arrivals = snapshot_files(spark, folder).groupBy(*FILE_KEY).agg(arrived.alias("arrived_at"))
+    path = f"{work_dir(spark, 'updates')}/daily_updates"
+    log = reports.daily_updates(raw(spark, folder), arrivals)
+    log.repartition("batch_start").write.partitionBy("batch_start").parquet(path)
+    return spark.read.schema(log.schema).parquet(path).select(*log.columns)
+
+
 def cleaned_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table after writing the first month interval and then the
     range of all intervals, read back with ``month``.

@@ -310,7 +310,54 @@ UNION ALL
 SELECT 'yearly', CAST(NULL AS DATE), year, brand, CAST(NULL AS BIGINT), drive_failures FROM yearly
 """
 
+SITE_DAILY_SUMMARY = CHAIN + r"""
+, sited AS (
+  SELECT DISTINCT string_split(regexp_replace(archive, '\.zip$', ''), '_')[4] AS site,
+         date, serial_number, model, failure
+  FROM raw WHERE serial_number IS NOT NULL AND model IS NOT NULL AND failure IN (0, 1)
+)
+SELECT date, site, count(*) AS drive_count, CAST(sum(failure) AS BIGINT) AS drive_failures,
+       sum(failure) / count(*) AS failure_share
+FROM sited GROUP BY date, site
+"""
+
+ANNUAL_FAILURE_RATES = CHAIN + """
+, firsts AS (
+  SELECT serial_number, min(date) AS date FROM deduped WHERE failure = 1 GROUP BY serial_number
+), failed AS (
+  SELECT year(d.date) AS year, d.model, count(DISTINCT d.serial_number) AS failures
+  FROM deduped d JOIN firsts f ON d.serial_number = f.serial_number AND d.date = f.date
+  WHERE d.failure = 1 GROUP BY ALL
+), days AS (
+  SELECT year(date) AS year, model, count(DISTINCT (date, serial_number)) AS drive_days
+  FROM deduped GROUP BY ALL
+)
+SELECT CAST(d.year AS INTEGER) AS year, d.model, b.brand, d.drive_days,
+       coalesce(f.failures, 0) AS failures,
+       CAST(36500 AS DOUBLE) * coalesce(f.failures, 0) / d.drive_days AS failure_rate
+FROM days d LEFT JOIN failed f ON d.year = f.year AND d.model = f.model
+JOIN (SELECT DISTINCT model, brand FROM branded) b ON d.model = b.model
+"""
+
+DAILY_UPDATES_LOG = CHAIN + """
+, arrived AS (
+  SELECT r.*, CAST(date_trunc('quarter', s.arrived_at) AS DATE) AS batch_start
+  FROM raw r JOIN snapshot_files s ON r.archive = s.archive AND r.file_path = s.file_path
+  WHERE r.serial_number IS NOT NULL AND r.model IS NOT NULL AND r.failure IN (0, 1)
+), batches AS (SELECT DISTINCT batch_start FROM arrived
+), totals AS (
+  SELECT b.batch_start, a.date, count(DISTINCT (a.serial_number, a.model, a.failure)) AS drive_count,
+         count(DISTINCT CASE WHEN a.failure = 1 THEN (a.serial_number, a.model) END) AS drive_failures
+  FROM batches b JOIN arrived a ON a.batch_start <= b.batch_start GROUP BY ALL
+)
+SELECT batch_start, date, drive_count, drive_failures FROM totals
+QUALIFY drive_count IS DISTINCT FROM lag(drive_count) OVER (PARTITION BY date ORDER BY batch_start)
+"""
+
 SQL_BY_QUERY = {
+    "site_daily_summary": SITE_DAILY_SUMMARY,
+    "annual_failure_rates": ANNUAL_FAILURE_RATES,
+    "daily_updates_log": DAILY_UPDATES_LOG,
     "file_discovery": FILE_DISCOVERY,
     "archive_junk_filter": ARCHIVE_JUNK_FILTER,
     "date_from_file_name": DATE_FROM_FILE_NAME,

@@ -8,11 +8,13 @@ rejects bad files and writes the raw table partitioned by month.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from drivestat.plans import pipeline, storage
 from drivestat.schemas import DEFAULT_WINDOW_END, DEFAULT_WINDOW_START
+from drivestat.session import work_dir
 from drivestat.sources import csv_files, zip_archives
 
 
@@ -22,20 +24,43 @@ def ingest_archives(
     paths: pipeline.TablePaths,
     start: dt.date = DEFAULT_WINDOW_START,
     end: dt.date = DEFAULT_WINDOW_END,
+    bad_names: str = "fail",
 ) -> DataFrame:
     """Load the CSV members of the ZIP archives directly under ``source`` into
-    the raw table at ``paths.raw``; return the stored table."""
-    members, lines = zip_archives.read_archives(spark, source)
-    pipeline.ingest_tables(spark, members, lines, paths, start, end, check_archive=True)
+    the raw table at ``paths.raw``; return the stored table.
+
+    A missing source folder, and with ``bad_names='fail'`` a CSV member whose
+    name is no date, stop the job before any table is written.
+    """
+    members, lines = zip_archives.read_archives(spark, source, work_dir(spark, "archive-lines"))
+    pipeline.ingest_tables(spark, members, lines, paths, start, end, bad_names=bad_names)
     return storage.read_raw(spark, paths.raw)
 
 
+def analyze_archives(
+    spark: SparkSession,
+    source: str,
+    paths: pipeline.TablePaths,
+    analysis_types: Iterable[str | None] | None = None,
+    run_time: dt.datetime | None = None,
+    start: dt.date = DEFAULT_WINDOW_START,
+    end: dt.date = DEFAULT_WINDOW_END,
+    bad_names: str = "fail",
+) -> pipeline.RunResult:
+    """The whole run from ZIP archives to the chosen CSV reports."""
+    members, lines = zip_archives.read_archives(spark, source, work_dir(spark, "archive-lines"))
+    return pipeline.run_drive_analysis(
+        spark, members, lines, paths, analysis_types, run_time, start, end, bad_names=bad_names
+    )
+
+
 def ingest_folder(
     spark: SparkSession,
     source: str,
     paths: pipeline.TablePaths,
     start: dt.date = DEFAULT_WINDOW_START,
     end: dt.date = DEFAULT_WINDOW_END,
+    bad_names: str = "fail",
 ) -> DataFrame:
     """Load the CSV files of an extracted tree into the raw table.
 
@@ -43,7 +68,7 @@ def ingest_folder(
     ``archive`` column of the stored rows. Returns the stored table.
     """
     members, lines = csv_files.read_folder_tree(spark, source)
-    pipeline.ingest_tables(spark, members, lines, paths, start, end, check_archive=False)
+    pipeline.ingest_tables(spark, members, lines, paths, start, end, check_archive=False, bad_names=bad_names)
     return storage.read_raw(spark, paths.raw)
 
 
@@ -59,4 +84,4 @@ def scan_archive_tree(spark: SparkSession, source: str) -> DataFrame:
 def archive_line_counts(spark: SparkSession, source: str) -> DataFrame:
     """``(archive, file_path, n_lines)`` for every member of the archives
     under ``source`` that the ingest reads, junk and non-CSV members too."""
-    return zip_archives.member_line_counts(zip_archives.archive_members(spark, source))
+    return zip_archives.member_line_counts(spark, source)

@@ -1,11 +1,12 @@
 """The ingest job: member listing and CSV lines to raw rows and rejects.
 
-One lazy plan covers every file. The member listing is checked first (a
-metadata-only job): a ``.csv`` member whose name is not a date stops the ingest
-before anything is written, and the error names the files. Lines are then
-filtered to the read members and the date window, bad files are found with a
-per-file aggregate (which also drops lines of unlisted files), and the good
-files' lines become raw rows.
+The member listing is checked first (a metadata-only job): a ``.csv`` member
+whose name is not a date stops the ingest before anything is written, and the
+error names the files. Lines are then filtered to the read members and the date
+window, and a per-file aggregate finds the bad files and the lines of unlisted
+ones. That status, one small row per file, is stored and read back, so Spark
+knows its size when it joins the lines with the dropped files and need not
+shuffle them; the good files' lines become raw rows.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ class BadFileNameError(ValueError):
 
 @dataclass
 class Ingested:
-    """The parts of one ingest, all lazy DataFrames."""
+    """The parts of one ingest: lazy DataFrames, ``status`` over a stored table."""
 
     discovered: DataFrame
     windowed: DataFrame
@@ -60,13 +61,15 @@ def check_file_names(discovered: DataFrame) -> None:
 def ingest(
     members: DataFrame,
     lines: DataFrame,
+    status_path: str,
     start: dt.date = DEFAULT_WINDOW_START,
     end: dt.date = DEFAULT_WINDOW_END,
     check_archive: bool = True,
     bad_names: str = "fail",
     max_length: int = MAX_TEXT_LENGTH,
 ) -> Ingested:
-    """Plan the ingest of ``lines`` whose files are listed in ``members``.
+    """Plan the ingest of ``lines`` whose files are listed in ``members``, with
+    the status of each file stored at ``status_path``.
 
     ``bad_names`` is ``'fail'`` (raise before any write) or ``'reject'`` (send
     such members to the rejects with reason ``bad_file_name``).
@@ -78,7 +81,9 @@ def ingest(
         check_file_names(discovered)
     windowed = discovery.ingest_date_window(discovered, start, end)
     read = validation.read_lines(lines, start, end, check_archive=check_archive)
-    status = validation.file_status(validation.file_problems(read, max_length), windowed)
+    found = validation.file_status(validation.file_problems(read, max_length), windowed)
+    found.write.mode("overwrite").parquet(status_path)
+    status = lines.sparkSession.read.parquet(status_path)
     rejects = validation.rejected_files(status)
     dropped = validation.dropped_files(status)
     accepted = validation.reject_bad_files(read, dropped)

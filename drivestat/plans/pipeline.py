@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from drivestat.operators import audit, cleaning, discovery, reports, validation
 from drivestat.plans import storage
 from drivestat.plans.ingest import ingest
-from drivestat.schemas import CLEANED_SCHEMA, DEFAULT_WINDOW_END, DEFAULT_WINDOW_START, REASON_BAD_NAME
+from drivestat.schemas import CLEANED_SCHEMA, DEFAULT_WINDOW_END, DEFAULT_WINDOW_START
 
 
 def choose_reports(analysis_types: Iterable[str | None] | None = None) -> list[str]:
@@ -126,21 +126,16 @@ def ingest_tables(
     The per-file audit (window, rejection, rows loaded) comes from the stored
     listing-sized tables, not from the raw rows.
     """
-    parts = ingest(members, lines, start, end, check_archive=check_archive, bad_names=bad_names)
-    status_path = paths.audit_table("file_status")
-    parts.status.write.mode("overwrite").parquet(status_path)
-    status = spark.read.parquet(status_path)
-    rejects = validation.rejected_files(status)
-    if bad_names == "reject":
-        named = parts.rejects.filter(F.col("reason") == F.lit(REASON_BAD_NAME))
-        rejects = rejects.unionByName(named)
-    storage.write_rejects(rejects, paths.rejects)
-    accepted = validation.reject_bad_files(parts.read, validation.dropped_files(status))
-    storage.replace_raw(validation.raw_rows(accepted), paths.raw)
+    parts = ingest(
+        members, lines, paths.audit_table("file_status"), start, end,
+        check_archive=check_archive, bad_names=bad_names,
+    )
+    storage.write_rejects(parts.rejects, paths.rejects)
+    storage.replace_raw(parts.raw, paths.raw)
     counts = audit.file_load_counts(
         discovery.with_file_date(parts.discovered),
         storage.read_rejects(spark, paths.rejects),
-        validation.loaded_counts(status),
+        validation.loaded_counts(parts.status),
         start,
         end,
     )
@@ -150,7 +145,6 @@ def ingest_tables(
 def clean_tables(
     spark: SparkSession,
     paths: TablePaths,
-    date_buckets: int | None = None,
     months_per_job: int | None = None,
 ) -> None:
     """Rebuild the cleaned table from the stored raw table, from empty, and
@@ -158,24 +152,21 @@ def clean_tables(
     report input.
 
     By default one job cleans every month. With ``months_per_job`` the table
-    is emptied and then rebuilt that many months per job: each job shuffles
-    only its months, and its tasks write into only those month folders, which
-    bounds the shuffle and the number of files per job on very large tables.
+    is emptied and then rebuilt that many months per job, which bounds the
+    shuffle of each job on very large tables.
     """
     raw = storage.read_raw(spark, paths.raw)
+    stored = storage.read_raw(spark, paths.raw, with_partition=True)
+    # One value per month folder of the raw table.
+    months = sorted(r[0] for r in stored.select(storage.PARTITION_COLUMN).distinct().collect())
     if months_per_job is None:
-        storage.replace_cleaned(cleaning.clean_by_date_buckets(raw, date_buckets), paths.cleaned)
+        storage.replace_cleaned(cleaning.clean_by_month_buckets(raw, len(months)), paths.cleaned)
     else:
         storage.replace_cleaned(spark.createDataFrame([], CLEANED_SCHEMA), paths.cleaned)
-        stored = storage.read_raw(spark, paths.raw, with_partition=True)
-        # One value per month folder of the raw table.
-        months = sorted(
-            r[0] for r in stored.select(storage.PARTITION_COLUMN).distinct().collect()
-        )
         for i in range(0, len(months), months_per_job):
             group = months[i : i + months_per_job]
             _, after = storage.widen_to_months(group[0], group[-1] + dt.timedelta(days=1))
-            clean_range(spark, paths, group[0], after, date_buckets)
+            clean_range(spark, paths, group[0], after)
     stored = storage.read_cleaned(spark, paths.cleaned, ("date",))
     counts = audit.stage_row_counts(raw, stored)
     counts.write.mode("overwrite").parquet(paths.audit_table("stage_row_counts"))
@@ -186,7 +177,6 @@ def clean_range(
     paths: TablePaths,
     start: dt.date,
     end: dt.date,
-    date_buckets: int | None = None,
 ) -> None:
     """Clean the raw rows of ``[start, end)``, widened to whole months, and
     replace those months of the cleaned table; other months stay.
@@ -197,7 +187,8 @@ def clean_range(
     """
     first, after = storage.widen_to_months(start, end)
     raw = storage.read_raw_range(spark, paths.raw, first, after)
-    storage.write_cleaned_months(cleaning.clean_by_date_buckets(raw, date_buckets), paths.cleaned)
+    n_months = 12 * (after.year - first.year) + after.month - first.month
+    storage.write_cleaned_months(cleaning.clean_by_month_buckets(raw, n_months), paths.cleaned)
     # A month without valid raw rows has no new rows that would replace its old ones.
     filled = storage.months_of(cleaning.valid_rows(raw))
     held = storage.months_of(storage.read_cleaned(spark, paths.cleaned, ("date",)), first, after)
@@ -212,12 +203,12 @@ def build_tables(
     start: dt.date = DEFAULT_WINDOW_START,
     end: dt.date = DEFAULT_WINDOW_END,
     check_archive: bool = True,
-    date_buckets: int | None = None,
+    bad_names: str = "fail",
 ) -> None:
     """Ingest into a raw table rewritten from empty, then rebuild the cleaned
     table from it."""
-    ingest_tables(spark, members, lines, paths, start, end, check_archive=check_archive)
-    clean_tables(spark, paths, date_buckets)
+    ingest_tables(spark, members, lines, paths, start, end, check_archive=check_archive, bad_names=bad_names)
+    clean_tables(spark, paths)
 
 
 def run_drive_analysis(
@@ -230,10 +221,15 @@ def run_drive_analysis(
     start: dt.date = DEFAULT_WINDOW_START,
     end: dt.date = DEFAULT_WINDOW_END,
     check_archive: bool = True,
+    bad_names: str = "fail",
 ) -> RunResult:
-    """Run the whole job for one request and write the chosen reports."""
+    """Run the whole job for one request and write the chosen reports.
+
+    ``bad_names`` is ``'fail'`` (a misnamed CSV member stops the run before any
+    write) or ``'reject'`` (it is listed in the rejects table).
+    """
     run_time = run_time or dt.datetime.now()
-    build_tables(spark, members, lines, paths, start, end, check_archive=check_archive)
+    build_tables(spark, members, lines, paths, start, end, check_archive=check_archive, bad_names=bad_names)
     result = RunResult()
     chosen = choose_reports(analysis_types)
     if "daily" in chosen:
@@ -285,7 +281,7 @@ def stacked_reports(spark: SparkSession, result: RunResult) -> DataFrame:
     return out
 
 
-def resume_cleaning(spark: SparkSession, paths: TablePaths, date_buckets: int | None = None) -> None:
+def resume_cleaning(spark: SparkSession, paths: TablePaths) -> None:
     """Finish a cleaning run that stopped part way.
 
     Every month of the raw table's date range is cleaned again and replaces
@@ -302,4 +298,4 @@ def resume_cleaning(spark: SparkSession, paths: TablePaths, date_buckets: int |
     # Months that only the cleaned table holds are covered too, so that they end empty.
     dates = raw.union(storage.read_cleaned(spark, paths.cleaned, ("date",)))
     extent = dates.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
-    clean_range(spark, paths, extent["first"], extent["last"] + dt.timedelta(days=1), date_buckets)
+    clean_range(spark, paths, extent["first"], extent["last"] + dt.timedelta(days=1))

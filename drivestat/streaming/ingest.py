@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from drivestat.operators import cleaning, reports
+from drivestat.operators import cleaning, discovery, reports, validation
 from drivestat.plans import storage
 from drivestat.plans.ingest import ingest
 from drivestat.schemas import (
@@ -58,6 +58,9 @@ BINARY_FILE_SCHEMA = T.StructType(
 
 BATCH_COLUMN = "batch"
 
+#: Levels below the landing folder at which files are looked for.
+FOLDER_LEVELS = 12
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -67,6 +70,7 @@ class StreamPaths:
     rejects: str
     daily: str
     updates: str
+    status: str
     checkpoint: str
 
     @classmethod
@@ -77,6 +81,7 @@ class StreamPaths:
             rejects=f"{root}/rejects",
             daily=f"{root}/daily",
             updates=f"{root}/daily_updates",
+            status=f"{root}/file_status",
             checkpoint=f"{root}/_progress",
         )
 
@@ -116,23 +121,24 @@ class ArrivalIngest:
 
     def process_batch(self, files: DataFrame, batch_id: int) -> None:
         """Ingest the files of one batch, then refresh the touched dates."""
-        files = files.persist()
-        try:
-            self._ingest_batch(files, batch_id)
-        finally:
-            files.unpersist()
-
-    def _ingest_batch(self, files: DataFrame, batch_id: int) -> None:
         listed = files.select(
             csv_files.relative_path(self.root_uri).alias("relative_path"), "content"
         )
         members = csv_files.members_from_listing(listed, csv_files.ARCHIVE_MEMBER_PATTERN)
         wanted = csv_files.csv_member_paths(members, check_archive=True)
         contents = wanted.select("archive", "file_path", "content")
-        lines = csv_files.lines_from_contents(contents)
+        # The status and the raw write both read the lines; files are parsed once.
+        lines = csv_files.lines_from_contents(contents).persist()
+        try:
+            self._ingest_batch(members.select("archive", "file_path"), lines, batch_id)
+        finally:
+            lines.unpersist()
+
+    def _ingest_batch(self, members: DataFrame, lines: DataFrame, batch_id: int) -> None:
         parts = ingest(
-            members.select("archive", "file_path"),
+            members,
             lines,
+            f"{self.paths.status}/{BATCH_COLUMN}={batch_id}",
             self.start,
             self.end,
             check_archive=True,
@@ -144,18 +150,12 @@ class ArrivalIngest:
         rejects = parts.rejects.select(*REJECTS_SCHEMA.fieldNames(), batch)
         _overwrite_partitions(rejects, self.paths.rejects, BATCH_COLUMN)
         if self.daily:
-            touched = (
-                parts.windowed.join(parts.dropped, ["archive", "file_path"], "left_anti")
-                .select(F.col("file_date").alias("date"))
-                .distinct()
-            )
-            self._refresh_daily(touched, batch_id)
+            loaded = discovery.with_file_date(validation.loaded_counts(parts.status))
+            self._refresh_daily(loaded.select(F.col("file_date").alias("date")).distinct(), batch_id)
 
     def _refresh_daily(self, touched: DataFrame, batch_id: int) -> None:
         # Dates a batch touches are bounded by its number of files.
         dates = sorted(r["date"] for r in touched.collect())
-        if not dates:
-            return
         stored = storage.read_raw(self.spark, self.paths.raw, with_partition=True)
         months = sorted({d.replace(day=1) for d in dates})
         rows = stored.filter(
@@ -164,13 +164,21 @@ class ArrivalIngest:
         counts = reports.daily_summary(cleaning.clean(rows))
         _overwrite_partitions(counts.select("drive_count", "drive_failures", "date"),
                               self.paths.daily, "date")
-        updates = counts.select(F.lit(batch_id).alias(BATCH_COLUMN), *DAILY_SCHEMA.fieldNames())
+        updates = read_daily(self.spark, self.paths).filter(F.col("date").isin(dates)).select(
+            F.lit(batch_id).alias(BATCH_COLUMN), *DAILY_SCHEMA.fieldNames()
+        )
         _overwrite_partitions(updates, self.paths.updates, BATCH_COLUMN)
 
     # The stream --------------------------------------------------------------
 
     def arrivals(self) -> DataFrame:
-        """The landing folder as a stream of whole files, oldest first."""
+        """The landing folder as a stream of whole files, oldest first.
+
+        Spark skips folders whose names start with ``_`` or ``.`` when it looks
+        below a given folder, but not when a pattern names them, so the pattern
+        names every folder down to ``FOLDER_LEVELS``.
+        """
+        levels = ",".join("/".join("*" * n) for n in range(1, FOLDER_LEVELS + 1))
         return (
             self.spark.readStream.format("binaryFile")
             .schema(BINARY_FILE_SCHEMA)
@@ -178,7 +186,7 @@ class ArrivalIngest:
             .option("maxFilesPerTrigger", self.files_per_batch)
             # Files may land long after their date; age never hides a file.
             .option("maxFileAge", "36500d")
-            .load(self.landing)
+            .load(f"{self.root_uri}{{{levels}}}")
         )
 
     def start_stream(
@@ -187,7 +195,14 @@ class ArrivalIngest:
         process: Callable[[DataFrame, int], None] | None = None,
     ) -> StreamingQuery:
         """Start the stream; with ``available_now`` it stops once every file
-        present has been loaded. ``process`` replaces the batch function."""
+        present has been loaded. ``process`` replaces the batch function.
+
+        Raises ValueError if a file lies so deep that the stream could miss it.
+        """
+        depth = F.size(F.split("relative_path", "/"))
+        deep = csv_files.list_files(self.spark, self.landing).filter(depth > FOLDER_LEVELS)
+        if not deep.isEmpty():
+            raise ValueError(f"{deep.first()['path']} lies more than {FOLDER_LEVELS} levels below {self.landing}")
         writer = (
             self.arrivals()
             .writeStream.foreachBatch(process or self.process_batch)
@@ -209,3 +224,8 @@ def read_stream_raw(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def read_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The daily counts kept by the stream: ``date, drive_count, drive_failures``."""
     return spark.read.schema(DAILY_SCHEMA).parquet(paths.daily).select(*DAILY_SCHEMA.fieldNames())
+
+
+def read_stream_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The files the stream rejected, each once: ``archive, file_path, reason``."""
+    return spark.read.schema(REJECTS_SCHEMA).parquet(paths.rejects).select(*REJECTS_SCHEMA.fieldNames())

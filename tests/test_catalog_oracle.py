@@ -14,6 +14,8 @@ from drivestat.plans import catalog, catalog_sql
 from tests.helpers import assert_same_bag
 
 STORED = {
+    "date_range_scan",
+    "daily_updates_log",
     "ingest_snapshots",
     "raw_table_append",
     "clean_snapshots",

@@ -94,7 +94,7 @@ def test_cleaning_dedups_before_dropping_the_serial(spark):
     raw = spark.createDataFrame(rows, "date date, serial_number string, model string, failure int")
     got = sorted(tuple(r) for r in cleaning.clean(raw).collect())
     assert got == [(D(2021, 1, 1), "M", 0), (D(2021, 1, 1), "M", 0), (D(2021, 1, 1), "M", 1)]
-    bucketed = sorted(tuple(r) for r in cleaning.clean_by_date_buckets(raw, 4).collect())
+    bucketed = sorted(tuple(r) for r in cleaning.clean_by_month_buckets(raw, 1).collect())
     assert bucketed == got
     daily = reports.daily_summary(cleaning.clean(raw)).collect()
     assert [tuple(r) for r in daily] == [(D(2021, 1, 1), 3, 1)]
