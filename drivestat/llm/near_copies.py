@@ -6,7 +6,8 @@ same member as often as their Jaccard similarity. Sets that chose alike meet in
 a bucket. Buckets too large for a brute-force comparison are split again by the
 next choice, and those still too large at the end are compared in blocks. A pair
 may part on the way, so runs are repeated until the share of alike pairs that
-never met is below the wanted loss.
+never met is below the wanted loss. Sets whose buckets were split part more
+often, and get further runs among themselves.
 
 Within a bucket, short sketches rule out most pairs; the sets of the rest are
 compared exactly. A pair counts in the first run where it meets, so no list of
@@ -62,8 +63,13 @@ def _set_key(runs: np.ndarray) -> bytes:
 
 
 def _signed(texts: list[str], turns: int) -> Iterator[tuple[bytes, bytes, list[int]]]:
-    """Key, sketch and choices (turns x DEPTH) of each text's set."""
-    seeds = np.random.default_rng(20).integers(1, 1 << 63, (2, SKETCH + turns * DEPTH), dtype=np.int64).astype(np.uint64)
+    """Key, sketch and choices (turns x DEPTH) of each text's set.
+
+    Sketch and choices come from the same hashes. Whether a pair meets and
+    whether its sketches are near may then depend on each other, but the two
+    losses still add up to no more than their sum.
+    """
+    seeds = np.random.default_rng(20).integers(1, 1 << 63, (2, max(SKETCH, turns * DEPTH)), dtype=np.int64).astype(np.uint64)
     odd = seeds[0][:, None] | np.uint64(1)
     for text in texts:
         runs = run_hashes(text)
@@ -73,7 +79,7 @@ def _signed(texts: list[str], turns: int) -> Iterator[tuple[bytes, bytes, list[i
             least = np.minimum(least, mixed.min(axis=1))
         least = (least ^ (least >> np.uint64(33))) * _MIX
         sketch = (least[:SKETCH] >> np.uint64(56)).astype(np.uint8).tobytes()
-        yield _set_key(runs), sketch, (least[SKETCH:] >> np.uint64(1)).astype(np.int64).tolist()
+        yield _set_key(runs), sketch, (least[: turns * DEPTH] >> np.uint64(1)).astype(np.int64).tolist()
 
 
 def _sign(turns: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -119,11 +125,12 @@ def _first_meeting(rows: pd.DataFrame) -> Callable[[slice], np.ndarray]:
     """For some rows against all: which pairs this bucket has to compare.
 
     A pair is left to an earlier run if it shares that run's bucket. In a block
-    of an oversized bucket, pairs of the same half belong to another block.
+    of two halves of an oversized bucket, pairs of the same half belong to
+    another block; elsewhere the half is -1.
     """
-    met = np.stack(rows["buckets"].to_numpy())[:, : int(rows["turn"].iloc[0])]
+    met = np.stack(rows["buckets"].to_numpy())
     half = rows["half"].to_numpy()
-    crossing = len(set(half)) > 1
+    crossing = half[0] >= 0
 
     def new(part: slice) -> np.ndarray:
         pairs = np.ones((len(half[part]), len(half)), dtype=bool)
@@ -216,9 +223,25 @@ def _links(similarity: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
     return link
 
 
-def _buckets(sets: DataFrame, turns: int, limit: int) -> DataFrame:
-    """The bucket where each set's path ends in each run (node, turn, bucket, n)."""
-    rows = sets.select("node", "choices", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"))
+def _runs_needed(similarity: float, loss: float) -> tuple[int, int]:
+    """Number of runs for every set, and for sets whose buckets were split.
+
+    A pair is lost if it never makes the same first choice in the runs of every
+    set, or if it does so in a split bucket and then parts in each of all runs.
+    Two thirds of the loss are left to the first case, one third to the second.
+    """
+
+    def runs(share: float, meeting: float) -> int:
+        return max(1, math.ceil(math.log(loss * share) / math.log(1 - meeting))) if meeting < 1 else 1
+
+    few = runs(2 / 3, similarity)
+    return few, max(few, runs(1 / 3, similarity**DEPTH))
+
+
+def _buckets(sets: DataFrame, turns: range, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The bucket where each set's path ends in each run (node, turn, bucket, n),
+    and the sets (node) with a first bucket that was split."""
+    rows = sets.select("node", "choices", F.explode(F.array(*map(F.lit, turns))).alias("turn"))
     rows = rows.withColumn("bucket", F.col("turn").cast("long"))
     ended = None
     for depth in range(DEPTH):
@@ -229,7 +252,9 @@ def _buckets(sets: DataFrame, turns: int, limit: int) -> DataFrame:
         done = (rows if depth == DEPTH - 1 else rows.where(F.col("n") <= limit)).select("node", "turn", "bucket", "n")
         ended = done if ended is None else ended.union(done)
         rows = rows.where(F.col("n") > limit).drop("n")
-    return ended
+        if depth == 0:
+            split = rows.select("node").distinct()
+    return ended, split
 
 
 def _classes(ties: DataFrame) -> DataFrame:
@@ -262,10 +287,10 @@ def find_near_copies(documents: DataFrame, similarity: float = 0.8, loss: float
     class_id unless its class has no other. An empty table gives an empty result.
 
     ``loss`` is the accepted share of pairs at exactly ``similarity`` that never
-    meet in a first-choice bucket; it sets the number of runs.
+    meet in a bucket, whatever its size; it sets the number of runs.
     """
     checkpoint_dir(documents.sparkSession)
-    turns = max(1, math.ceil(math.log(loss) / math.log(1 - similarity)))
+    few, turns = _runs_needed(similarity, loss)
     of_id = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     signed = texts.mapInPandas(
@@ -274,7 +299,11 @@ def find_near_copies(documents: DataFrame, similarity: float = 0.8, loss: float
     copies = signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
     sets = signed.groupBy("node").agg(F.first("sketch").alias("sketch"), F.first("choices").alias("choices")).checkpoint()
 
-    ended = _buckets(sets, turns, limit).checkpoint()
+    ended, split = _buckets(sets, range(few), limit)
+    if turns > few:
+        further, _ = _buckets(sets.join(split, "node", "left_semi"), range(few, turns), limit)
+        ended = ended.union(further)
+    ended = ended.checkpoint()
     paths = ended.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("turn", "bucket"))).alias("by_turn"))
     paths = paths.select(
         "node", F.transform(F.sequence(F.lit(0), F.lit(turns - 1)), lambda t: F.coalesce(F.try_element_at("by_turn", t), F.lit(0))).alias("buckets")
@@ -285,8 +314,9 @@ def find_near_copies(documents: DataFrame, similarity: float = 0.8, loss: float
     members = (
         ended.withColumns({"half": half, "other": F.explode(F.sequence(F.lit(0), halves - 1))})
         .withColumn("bucket", F.when(halves == 1, F.col("bucket")).otherwise(F.xxhash64("bucket", F.least("half", "other"), F.greatest("half", "other"))))
-        .select("node", "turn", "bucket", "half")
+        .select("node", "turn", "bucket", F.when(F.col("half") == F.col("other"), -1).otherwise(F.col("half")).alias("half"))
         .join(paths, "node")
+        .withColumn("buckets", F.slice("buckets", F.lit(1), F.col("turn")))  # those of earlier runs
         .join(sets.select("node", "sketch"), "node")
     )
     noise = 4 * math.sqrt(similarity * (1 - similarity) / SKETCH)

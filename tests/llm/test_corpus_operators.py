@@ -125,6 +125,15 @@ def test_near_copies_match_brute_force(spark, empty, documents):
     assert near_copies.find_near_copies(empty).count() == 0
 
 
+def test_near_copies_meet_in_split_buckets(spark):
+    """All pairs have similarity 0.803, and all first buckets are above the limit."""
+    shared = words(200, 50)
+    texts = [" ".join(shared + words(24, 1000 + i)) for i in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    links = [r.n_links for r in near_copies.find_near_copies(table, limit=64).collect()]
+    assert max(links) <= 299 and sum(links) >= 0.999 * 300 * 299
+
+
 def test_pieces_fill_sequences(documents, empty):
     import os
 
