@@ -3,19 +3,24 @@
 Two base rules reject very short texts and texts that repeat runs of words. The
 method's own rule compares a document with its language: the shares of
 character classes and of common words are held against the mean shares over all
-documents of that language by the Jensen-Shannon distance. Short texts vary by
-chance, so each comparison has a minimum length below which it says nothing.
+documents of that language by the Jensen-Shannon distance. A document is too far
+off if it lies many spreads above the median distance of its language. Short
+texts vary more by chance, so medians and spreads are taken among texts of like
+length, and each comparison has a minimum length below which it says nothing.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivestat.llm.rows import packed, word_runs, words
+from drivestat.session import checkpoint_dir
 
 #: Frequent function words by language; their shares make the word histogram.
 COMMON_WORDS = {
@@ -28,11 +33,31 @@ COMMON_WORDS = {
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}", "mark": r"[.,;:!?'\"()\-]", "symbol": r"[#*$%&|<>]"}
 MIN_CHARS = 200
 MIN_WORDS = 100
-MAX_CHAR_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.3
+#: Accepted distance above the median, in spreads: from the lower quartile to the
+#: median, where junk has no part. Addresses and keys in a good text change its
+#: characters more than its words.
+CHAR_SPREADS = 15
+WORD_SPREADS = 4.5
+#: Accepted above the median in any case, as many equal texts leave no spread.
+MIN_MARGIN = 0.05
+#: A median needs so many documents; the limit is fixed for languages with fewer.
+MIN_DOCUMENTS = 30
+FIXED_LIMIT = 0.3
+#: Lengths are classed by powers of two, from below 2^6 to 2^10 words and more.
+SHORTEST, LONGEST = 5, 10
 RUN_WORDS = 8
 
 
+class Reference(NamedTuple):
+    """Mean shares of a language, and the largest accepted distances from them
+    by class of length."""
+
+    char_shares: list[float]
+    word_shares: list[float]
+    char_limits: list[float]
+    word_limits: list[float]
+
+
 def _histograms(documents: DataFrame) -> DataFrame:
     """Every input row as ``document`` with its words, character counts and the
     shares of character classes and of its language's common words."""
@@ -85,16 +110,68 @@ def _distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def language_references(documents: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+def _length_class(n_words: Column) -> Column:
+    power = F.floor(F.log2(F.greatest(n_words, F.lit(1))))
+    return (F.least(F.greatest(power, F.lit(SHORTEST)), F.lit(LONGEST)) - SHORTEST).cast("int")
+
+
+def _of_language(lang: Column, values: dict[str, list[float]]) -> Column:
+    """The values of the row's language; null if it has none."""
+    known = [x for name, of in values.items() for x in (F.lit(name), F.array(*map(F.lit, of)))]
+    return F.element_at(F.create_map(*known), lang) if known else F.lit(None).cast("array<double>")
+
+
+def language_references(documents: DataFrame) -> dict[str, Reference]:
     """Mean shares of character classes and common words over all documents of
-    each language in COMMON_WORDS that are long enough; one row a language."""
-    rows = _histograms(documents.select("text", "lang")).where(
-        F.col("document.lang").isin(*COMMON_WORDS) & (F.size("words") >= MIN_WORDS) & (F.col("word_chars") >= MIN_CHARS)
+    each language in COMMON_WORDS that are long enough, and the limits that
+    follow from the distances of all its documents."""
+    checkpoint_dir(documents.sparkSession)
+    rows = (
+        _histograms(documents.select("text", "lang"))
+        .where(F.col("document.lang").isin(*COMMON_WORDS) & (F.col("word_chars") >= MIN_CHARS))
+        .select(F.col("document.lang").alias("lang"), F.size("words").alias("n_words"), "char_shares", "word_shares")
+        .checkpoint()
     )
     sizes = {"char_shares": len(CLASSES) + 2, "word_shares": 1 + max(map(len, COMMON_WORDS.values()))}
     means = [F.array(*[F.avg(F.get(name, F.lit(n))) for n in range(size)]).alias(name) for name, size in sizes.items()]
-    found = rows.groupBy(F.col("document.lang").alias("lang")).agg(*means).collect()
-    return {r.lang: (r.char_shares, r.word_shares) for r in found}
+    found = {r.lang: r for r in rows.where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(*means).collect()}
+    if not found:
+        return {}
+    distances = rows.select(
+        "lang", _length_class(F.col("n_words")).alias("length"),
+        _distance(F.col("char_shares"), _of_language(F.col("lang"), {k: r.char_shares for k, r in found.items()})).alias("char"),
+        F.when(
+            F.col("n_words") >= MIN_WORDS,
+            _distance(F.col("word_shares"), _of_language(F.col("lang"), {k: r.word_shares for k, r in found.items()})),
+        ).alias("word"),
+    )
+    quartiles = [F.percentile_approx(name, [0.25, 0.5]).alias(name) for name in ("char", "word")]
+    counts = [F.count(name).alias(f"n_{name}") for name in ("char", "word")]
+    groups = {(r.lang, r.length): r for r in distances.rollup("lang", "length").agg(*quartiles, *counts).collect()}
+
+    def limits(lang: str, name: str, spreads: float) -> list[float]:
+        """Limits by length; those of the whole language where a length is rare.
+
+        A spread measured on n documents has a relative standard error of about
+        1.8 / sqrt(n); two of them are added, so that few documents do not make
+        the limit too strict.
+        """
+        out = []
+        for length in range(LONGEST - SHORTEST + 1):
+            near = [groups[key] for key in ((lang, length), (lang, None)) if key in groups]
+            group = next((r for r in near if r[f"n_{name}"] >= MIN_DOCUMENTS), None)
+            if group is None:
+                out.append(FIXED_LIMIT)
+                continue
+            low, middle = group[name]
+            spread = (middle - low) * (1 + 3.6 / math.sqrt(group[f"n_{name}"]))
+            out.append(middle + max(spreads * spread, MIN_MARGIN))
+        return out
+
+    return {
+        lang: Reference(r.char_shares, r.word_shares, limits(lang, "char", CHAR_SPREADS), limits(lang, "word", WORD_SPREADS))
+        for lang, r in found.items()
+    }
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -112,7 +189,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     return _judged(_histograms(documents), references)
 
 
-def _judged(rows: DataFrame, references: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
+def _judged(rows: DataFrame, references: dict[str, Reference]) -> DataFrame:
     lines = F.filter(
         F.split(F.coalesce(F.col("document.text"), F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")
     )
@@ -140,21 +217,21 @@ def _judged(rows: DataFrame, references: dict[str, tuple[list[float], list[float
         F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
 
-    def reference(of: int) -> Column:
-        known = [x for lang, shares in references.items() for x in (F.lit(lang), F.array(*map(F.lit, shares[of])))]
-        return F.element_at(F.create_map(*known), F.col("document.lang")) if known else F.lit(None).cast("array<double>")
+    def reference(part: str) -> Column:
+        return _of_language(F.col("document.lang"), {lang: getattr(r, part) for lang, r in references.items()})
 
     long_enough = F.col("word_chars") >= MIN_CHARS
     rows = rows.withColumns(
         {
             "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
-            "char_distance": F.when(long_enough, _distance(F.col("char_shares"), reference(0))),
+            "char_distance": F.when(long_enough, _distance(F.col("char_shares"), reference("char_shares"))),
             "word_distance": F.when(
-                long_enough & (F.col("n_words") >= MIN_WORDS), _distance(F.col("word_shares"), reference(1))
+                long_enough & (F.col("n_words") >= MIN_WORDS), _distance(F.col("word_shares"), reference("word_shares"))
             ),
         }
     )
-    near = (F.coalesce("char_distance", F.lit(0.0)) <= MAX_CHAR_DISTANCE) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE
+    length = _length_class(F.col("n_words"))
+    far = (F.col("char_distance") > F.get(reference("char_limits"), length)) | (
+        F.col("word_distance") > F.get(reference("word_limits"), length)
     )
-    return rows.withColumn("kept", ~F.col("base_failed") & near).drop("char_shares", "word_shares")
+    return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).drop("char_shares", "word_shares")

@@ -216,6 +216,19 @@ def test_quality_counts(documents, empty):
     assert quality.judge_documents(empty).count() == 0
 
 
+def test_quality_rejects_words_between_separators(spark):
+    """Made-up prose with common words, and pages of single words between bars."""
+    draw = random.Random(9)
+
+    def prose(i):
+        return " ".join(draw.choice(quality.COMMON_WORDS["en"]) if draw.random() < 0.15 else w for w in words(150 + i % 90, i)) + "."
+
+    texts = [prose(i) for i in range(200)] + [" | ".join(w * 3 for w in words(120, 500 + i)) for i in range(10)]
+    table = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = quality.judge_documents(table).select("document.doc_id", "kept", "char_distance", "word_distance").collect()
+    assert {r.doc_id for r in rows if r.kept} == set(range(200))
+
+
 def test_fingerprints_estimate_likeness(documents, empty):
     rows = {r.document.doc_id: r.fingerprint for r in fingerprints.fingerprint_documents(documents).collect()}
     assert rows[0] == rows[2] and rows[3] == rows[4] == rows[5] and len(rows[0]) == fingerprints.BINS
