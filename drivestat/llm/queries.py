@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivestat.llm import line_runs, mixing, near_copies, packing, quality, repeated_spans, shards, toxicity
+from drivestat.llm import line_runs, mixing, near_copies, packing, quality, quality_model, repeated_spans, shards
+from drivestat.llm import token_links, toxicity, vector_codes
 
 
 def read_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -81,3 +82,37 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the passages that an earlier one holds."""
     cleaned = repeated_spans.remove_repeated_spans(read_documents(spark, folder, "doc_id", "text"))
     return cleaned.select(F.col("document.doc_id").alias("doc_id"), "kept.n_sentences", "kept.n_removed", "kept.text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from four fifths of the labels; the
+    other fifth, chosen by a checksum of the id, is held out. A document counts as
+    good from 0.3 on, so that doubtful ones stay."""
+    documents = read_documents(spark, folder, "doc_id", "text")
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "quality")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality_model.fit_quality(documents, labels.where(~held_out))
+    return quality_model.score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as sixteen entry numbers in hexadecimal digits, with
+    its error and that of its label."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(vectors, parts=16, entries=64, rounds=2, scale=256)
+    coded = vector_codes.with_label_errors(vector_codes.encode_vectors(vectors, books))
+    return coded.select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def linked_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual
+    the links between their tokens are in the corpus."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return token_links.link_tokens(
+        read_documents(spark, folder, "doc_id", "text"),
+        os.path.join(tokenizers, "byte_bpe_50k.json"), os.path.join(tokenizers, "piece_bpe_32k.model"),
+    )
