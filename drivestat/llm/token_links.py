@@ -37,10 +37,10 @@ _MARK = "▁"
 _CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 #: Texts in which a word is more than what stands between two spaces.
 _WIDE = re.compile(r"\s |^ | \Z")
-_MOST_WORDS = 400_000
-_MOST_CHARACTERS = 40_000_000
+_MOST_WORDS = 150_000
+_MOST_CHARACTERS = 15_000_000
 #: Texts aligned in one go.
-_SLICE = 1_000
+_SLICE = 500
 
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -158,7 +158,7 @@ class WordAligner:
         plain = [w for w in words if w and " " not in w and _MARK not in w and not w[-1].isspace()]
         blocks = [plain[at : at + 500] for at in range(0, len(plain), 500)]
         texts = [" ".join(block) for block in blocks]
-        encoded = self._a.encode_batch([f" {text}" for text in texts], add_special_tokens=False)
+        encoded = self._a.encode_batch_fast([f" {text}" for text in texts], add_special_tokens=False)
         for block, text, a, b in zip(blocks, texts, encoded, self._b.encode(texts), strict=True):
             ids_a, ids_b = np.array(a.ids), np.array(b, dtype=np.int64)
             first = np.flatnonzero(self._spaced_a[ids_a])
