@@ -44,7 +44,7 @@ from drivestat.schemas import (
     RAW_SCHEMA,
     REJECTS_SCHEMA,
 )
-from drivestat.sources import csv_files
+from drivestat.sources import csv_files, stores
 
 # The columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType(
@@ -115,12 +115,23 @@ class ArrivalIngest:
         self.end = end
         self.files_per_batch = files_per_batch
         self.daily = daily
-        self.root_uri = csv_files.qualified_root(spark, landing)
+        self.root_uri = stores.qualified(spark, landing)
+
+    def check_depth(self) -> None:
+        """Raise ValueError if a file lies so deep that the stream does not find it."""
+        depth = F.size(F.split("relative_path", "/"))
+        deep = stores.list_files(self.spark, self.landing).filter(depth > FOLDER_LEVELS).first()
+        if deep:
+            raise ValueError(f"{deep['path']} lies more than {FOLDER_LEVELS} levels below {self.landing}")
 
     # One micro-batch ---------------------------------------------------------
 
     def process_batch(self, files: DataFrame, batch_id: int) -> None:
-        """Ingest the files of one batch, then refresh the touched dates."""
+        """Ingest the files of one batch, then refresh the touched dates.
+
+        A file that has landed too deep since the last batch stops the stream.
+        """
+        self.check_depth()
         listed = files.select(
             csv_files.relative_path(self.root_uri).alias("relative_path"), "content"
         )
@@ -197,12 +208,9 @@ class ArrivalIngest:
         """Start the stream; with ``available_now`` it stops once every file
         present has been loaded. ``process`` replaces the batch function.
 
-        Raises ValueError if a file lies so deep that the stream could miss it.
+        Raises ValueError if a file already lies so deep that the stream misses it.
         """
-        depth = F.size(F.split("relative_path", "/"))
-        deep = csv_files.list_files(self.spark, self.landing).filter(depth > FOLDER_LEVELS)
-        if not deep.isEmpty():
-            raise ValueError(f"{deep.first()['path']} lies more than {FOLDER_LEVELS} levels below {self.landing}")
+        self.check_depth()
         writer = (
             self.arrivals()
             .writeStream.foreachBatch(process or self.process_batch)

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 
 import pytest
 
 from drivestat.functions.text import failure_is_bad
 from drivestat.plans import ingest, pipeline, storage
 from drivestat.schemas import RAW_SCHEMA
-from drivestat.sources.csv_files import data_records, list_files
+from drivestat.sources.csv_files import data_records, parse_members
+from drivestat.sources.stores import list_files
 
 
 def test_a_quote_in_the_header_stays_in_the_header():
-    assert list(data_records(b'date,"sn\n2020-01-01,s1,m,1,0\n')) == [["2020-01-01", "s1", "m", "1", "0"]]
+    assert list(data_records(io.BytesIO(b'date,"sn\n2020-01-01,s1,m,1,0\n'))) == [["2020-01-01", "s1", "m", "1", "0"]]
 
 
 def test_a_long_field_is_read_and_bad_bytes_reject_the_file():
     long = "x" * 200_000
-    assert list(data_records(f"h\na,{long}\n".encode())) == [["a", long]]
-    assert list(data_records(b"h\na,\xff\n")) == [[]]
+    assert list(data_records(io.BytesIO(f"h\na,{long}\n".encode()))) == [["a", long]]
+    (rows,) = parse_members([("a.zip", "f.csv", lambda: io.BytesIO(b"h\na,\xff\n"))])
+    assert rows["n_fields"].iloc[-1] == 0 and not rows["has_failure"].iloc[-1]
 
 
 def test_a_line_break_after_digits_is_bad(spark):

@@ -4,6 +4,7 @@ included."""
 from __future__ import annotations
 
 import datetime as dt
+import io
 
 from pyspark.sql import functions as F
 
@@ -127,7 +128,7 @@ def test_csv_records_keep_empty_and_missing_fields_apart():
         '2021-01-01,S4,"A, ""B""\nC",1,1\n'
         '\n'
     ).encode("utf-8")
-    got = list(data_records(text))
+    got = list(data_records(io.BytesIO(text)))
     assert got == [
         ["2021-01-01", "S1", "M", "1", "0"],
         ["2021-01-01", "S2", "M", "1", ""],
@@ -135,8 +136,8 @@ def test_csv_records_keep_empty_and_missing_fields_apart():
         ["2021-01-01", "S4", 'A, "B"\nC', "1", "1"],
         [],
     ]
-    assert list(data_records(b"")) == []
-    assert list(data_records(b"header only\n")) == []
+    assert list(data_records(io.BytesIO(b""))) == []
+    assert list(data_records(io.BytesIO(b"header only\n"))) == []
 
 
 def test_surrogate_ids_are_unique_and_keep_every_row(spark):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from drivestat.operators import reports
 from drivestat.plans import file_jobs, ingest, pipeline, storage
 from drivestat.schemas import RAW_SCHEMA
-from drivestat.sources import jdbc, zip_archives
+from drivestat.sources import jdbc, stores, zip_archives
 from drivestat.streaming import ingest as arrival
 
 HEADER = "date,serial_number,model,capacity_bytes,failure\n"
@@ -31,17 +31,53 @@ def _raw(spark, *rows):
     return spark.createDataFrame([("data_Q1_2020_s1.zip", "f", *row) for row in rows], RAW_SCHEMA)
 
 
-@pytest.mark.parametrize("largest_value", [0, 1 << 20])
-def test_archives_are_read_as_values_and_by_path(spark, tmp_path, largest_value):
-    (tmp_path / "in").mkdir()
-    source = _archive(
-        tmp_path / "in", {"a/2020-01-01.csv": HEADER + 'x,s1,"M, 1",1,0\nx,s2,M,1,\n', "notes.txt": 'one "\ntwo\nthree'}
-    )
-    _, lines = zip_archives.read_archives(spark, source, str(tmp_path / "lines"), largest_value)
+def test_archives_are_read_by_member(spark, tmp_path):
+    source = _archive(tmp_path, {
+        "a/2020-01-01.csv": HEADER + 'x,s1,"M, 1",1,0\nx,s2,M,1,\n',
+        "notes.txt": 'one "\ntwo\nthree', "__MACOSX/2020-01-01.csv": HEADER + "x,s3,M,1,0\n", "empty.csv": "",
+    })
+    _, lines = zip_archives.read_archives(spark, source, str(tmp_path / "lines"))
     got = sorted((r.serial_number, r.model, r.failure_text, r.n_fields) for r in lines.collect())
     assert got == [("s1", "M, 1", "0", 5), ("s2", "M", None, 5)]
-    counts = zip_archives.member_line_counts(spark, source, largest_value).collect()
-    assert {r.file_path: r.n_lines for r in counts} == {"a/2020-01-01.csv": 2, "notes.txt": 2}
+    counts = zip_archives.member_line_counts(spark, source).collect()
+    assert {r.file_path: r.n_lines for r in counts} == {
+        "a/2020-01-01.csv": 2, "notes.txt": 2, "__MACOSX/2020-01-01.csv": 1, "empty.csv": 0,
+    }
+
+
+def test_names_with_spaces_and_pattern_characters_are_read(spark, tmp_path):
+    folder = tmp_path / "in [1] {a,b}*?"
+    folder.mkdir()
+    for n, name in enumerate(("a b.zip", "c[0-9].zip", "d{x}*?.zip", "ü#%20.zip"), 1):
+        with zipfile.ZipFile(folder / name, "w") as zf:
+            zf.writestr(f"x [y]/2020-01-0{n}.csv", HEADER + f"x,s{n},M,1,0\n")
+    (folder / "not.zip").mkdir()
+    paths = pipeline.TablePaths.under(str(tmp_path / "archives"))
+    raw = file_jobs.ingest_archives(spark, str(folder), paths)
+    assert sorted(r.serial_number for r in raw.collect()) == ["s1", "s2", "s3", "s4"]
+    tree = tmp_path / "tree"
+    for n, name in enumerate(("a b", "_c[0]{d}*?", "e#%20"), 1):
+        (tree / name / "deep er").mkdir(parents=True)
+        (tree / name / "deep er" / f"2020-01-0{n}.csv").write_text(HEADER + f"x,s{n},M,1,0\n")
+    raw = file_jobs.ingest_folder(spark, str(tree), pipeline.TablePaths.under(str(tmp_path / "folders")))
+    assert sorted(r.serial_number for r in raw.collect()) == ["s1", "s2", "s3"]
+
+
+def test_one_archive_is_read_by_several_tasks(spark, tmp_path):
+    members = {f"a/2020-01-{day:02d}.csv": HEADER + "x,s1,M,1,0\n" * 50 for day in range(1, 29)}
+    index = zip_archives.member_index(spark, _archive(tmp_path, members))
+    spread = stores.dealt(index, "path", "place").groupBy(F.spark_partition_id()).count().collect()
+    assert len(spread) > 1 and sum(r["count"] for r in spread) == 28
+    (state,) = zip_archives.archive_states(index).collect()
+    later = _archive(tmp_path, members)
+    assert zip_archives.archive_states(zip_archives.member_index(spark, later)).first() == state
+    changed = _archive(tmp_path, {**members, "a/2020-01-28.csv": HEADER + "x,s1,M,1,1\n" * 50})
+    assert zip_archives.archive_states(zip_archives.member_index(spark, changed)).first() != state
+
+
+def test_a_store_that_tasks_cannot_open_is_named():
+    with pytest.raises(ValueError, match="wasbs"):
+        stores.store_of("wasbs://box@account.example/in/a.zip")
 
 
 def test_misnamed_files_stop_the_run_or_go_to_the_rejects(spark, tmp_path):
