@@ -3,8 +3,10 @@
 One-permutation MinHash over runs of five words. Every run is hashed once; the
 upper bits of the hash choose one of 256 bins and each bin keeps its smallest
 hash. An empty bin takes the value of a filled one chosen by draws that depend
-on the bin only (optimal densification), so alike texts fill it alike. The
-fingerprint keeps the low four bits of each bin as one hexadecimal digit.
+on the bin only (optimal densification), so alike texts fill it alike. A value is
+hashed again with the number of the bin that it fills, so that the copies in a short
+text are as independent as other bins. The fingerprint keeps the low four bits of
+each bin as one hexadecimal digit.
 
 All of it is column expressions on the row at hand: no text leaves its task.
 """
@@ -44,7 +46,7 @@ def _filled(bins: Column, filled: Column) -> Column:
         )["value"]
         return F.coalesce(*[F.when(~_empty(t), t) for t in tries], nearest, own)
 
-    value = F.transform(bins, lambda own: F.when(_empty(own), drawn(own)).otherwise(own))
+    value = F.transform(bins, lambda own: F.when(_empty(own), F.xxhash64(drawn(own), own)).otherwise(own))
     return F.array_join(F.transform(value, lambda v: F.hex(v.bitwiseAND(F.lit(15)))), "")
 
 

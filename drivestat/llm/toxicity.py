@@ -1,11 +1,11 @@
 """Scores documents by their toxic passages.
 
 A token's weight is the log-odds of being in a toxic rather than a clean text,
-with a Dirichlet prior taken from all training texts. A scan over a document's
-token weights finds every maximal passage in linear time: positive weights
-raise a passage, ordinary words lower it. How high clean texts of a given
-length reach by chance follows an extreme-value law, fitted on clean training
-texts; a document's evidence is how far its passages go beyond that.
+with a Dirichlet prior taken from all training texts, less what every word costs a
+passage. A scan over a document's token weights finds every maximal passage in
+linear time. How high clean texts of a given length reach by chance follows an
+extreme-value law, fitted on clean texts from which no weight was learned; a
+document's evidence is how far its passages go beyond that.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivestat.session import checkpoint_dir
@@ -35,49 +35,54 @@ def word_tokens(word: str) -> list[str]:
 def passages(weights: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (start, end, score), in linear time.
 
-    Ruzzo and Tompa's scan; runs of weights below zero count as one step, so
-    the loop turns once for each positive weight.
+    Ruzzo and Tompa's scan. A segment keeps the place of the last one before it
+    that starts from a lower sum; those between can never join a later one that
+    starts lower still, so they are passed over together.
     """
-    sums = np.concatenate([[0.0], np.cumsum(weights)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    sums = np.concatenate([[0.0], np.cumsum(weights)]).tolist()
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum after, lower one
     for at in np.flatnonzero(weights > 0).tolist():
-        start, end, left, right = at, at + 1, float(sums[at]), float(sums[at + 1])
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= left:
-                j -= 1
-            if j < 0 or found[j][3] >= right:
-                break
-            start, left = found[j][0], found[j][2]
-            del found[j:]
-        found.append((start, end, left, right))
-    return [(start, end, right - left) for start, end, left, right in found]
+        start, left, right = at, sums[at], sums[at + 1]
+        lower = len(found) - 1
+        while lower >= 0:
+            earlier_start, _, earlier_left, earlier_right, next_lower = found[lower]
+            if earlier_left < left:
+                if earlier_right >= right:
+                    break
+                start, left = earlier_start, earlier_left
+                del found[lower:]
+            lower = next_lower
+        found.append((start, at + 1, left, right, lower))
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Token weights (at most ``max_tokens``), the extreme-value law of clean
-    texts (rate, scale) and the logistic curve from evidence to score."""
+    """The log-odds of each token, what a word costs a passage, the extreme-value law
+    of clean texts (rate, scale) and the logistic curve from evidence to score."""
 
-    weights: dict[str, float]
-    drift: float
+    log_odds: dict[str, float]
+    cost: float
     rate: float = 1.0
     scale: float = 1.0
     bias: float = 0.0
     slope: float = 1.0
 
-    def evidence(self, text: str, known: dict[str, float]) -> tuple[float, list[tuple[int, int, float]]]:
-        """The text's evidence, and its passages by word position.
+    def passages(self, text: str, known: dict[str, float]) -> tuple[list[tuple[int, int, float]], int]:
+        """The text's maximal passages by word position, and its number of words.
 
-        ``known`` keeps the weights of words already met. The evidence sums, over
-        the passages, how improbable each score is in a clean text this long.
+        ``known`` keeps the weights of words already met. A word weighs what the
+        token says of it that says most.
         """
         words = _TOKEN.findall(text.lower())
         for word in set(words).difference(known):
-            known[word] = max((self.weights[t] for t in word_tokens(word) if t in self.weights), default=self.drift)
-        found = passages(np.fromiter(map(known.__getitem__, words), dtype=np.float64, count=len(words)))
-        floor = math.log(self.scale * max(len(words), 1))
-        return sum(max(0.0, self.rate * score - floor) for _, _, score in found), found
+            known[word] = max((self.log_odds.get(t, 0.0) for t in word_tokens(word)), key=abs) - self.cost
+        return passages(np.fromiter(map(known.__getitem__, words), dtype=np.float64, count=len(words))), len(words)
+
+    def beyond_chance(self, score: float, n_words: int) -> float:
+        """How improbable a passage's score is in a clean text this long; 0 or less
+        if one is expected."""
+        return self.rate * score - math.log(self.scale * max(n_words, 1))
 
     def score(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.bias + self.slope * evidence))))
@@ -90,32 +95,35 @@ def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"toxic": batch["toxic"], "token": tokens})
 
 
-def _evidence(model: ToxicityModel) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _measured(model: ToxicityModel) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The scores of each text's passages above zero, highest first, and its words."""
+
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                evidence, found = model.evidence(text, known)
-                rows.append((evidence, max((s for _, _, s in found), default=0.0), len(text) // 6 + 1))
-            yield pd.DataFrame(rows, columns=["evidence", "best", "words"]).assign(toxic=batch["toxic"].to_numpy())
+            found = [model.passages(text, known) for text in batch["text"]]
+            yield pd.DataFrame(
+                {
+                    "toxic": batch["toxic"],
+                    "scores": [sorted((score for _, _, score in p), reverse=True) for p, _ in found],
+                    "words": [n_words for _, n_words in found],
+                }
+            )
 
     return measure
 
 
 def _extreme_values(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:
-    """Rate and scale of the law P(score > x) = 1 - exp(-scale * words * exp(-rate * x)).
-
-    The rate is that of the exponential tail of the positive scores; the scale
-    makes the expected number of clean texts above zero what it was.
+    """Rate and scale of the law P(score > x) = 1 - exp(-scale * words * exp(-rate * x))
+    for the best score of a text, from its mean and spread once the words are allowed for.
     """
-    positive = best[best > 0]
-    if len(positive) < 10:
-        return 1.0, 1.0 / max(float(words.sum()), 1.0)
-    rate = float(np.clip(1 / (positive - positive.min() + 1e-3).mean(), 0.2, 2.0))
-    low = float(positive.min())
-    scale = len(positive) / float(words.sum()) * math.exp(rate * low)
-    return rate, scale
+    if len(best) < 10:
+        return 1.0, 1.0
+    rate = 1.0
+    for _ in range(30):
+        spread = np.std(best - np.log(words) / rate)
+        rate = float(np.clip(math.pi / math.sqrt(6) / max(spread, 1e-3), 0.05, 5.0))
+    return rate, math.exp(rate * float(np.mean(best - np.log(words) / rate)) - np.euler_gamma)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -137,18 +145,19 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_labels: int = 20_000,
-    max_tokens: int = 20_000,
     min_texts: int = 5,
-    min_weight: float = 1.5,
-    drift: float = -0.2,
+    prior_texts: float = 20.0,
+    cost: float = 1.5,
 ) -> ToxicityModel:
     """Learns from ``labels`` (doc_id, toxic 0/1), at most ``max_labels`` of them.
 
     The labels are a seeded sample if there are more, small enough to send to
-    every task that reads documents. Equal texts count once. A token gets a
-    weight if at least ``min_texts`` toxic texts hold it and its log-odds reach
-    ``min_weight``; all other words weigh ``drift``. Null labels and null texts
-    are left out; without both kinds of label every score is low.
+    every task that reads documents. Equal texts count once. Three quarters of the
+    texts give the log-odds, the others the law of clean texts and the scores.
+    Every token that at least ``min_texts`` texts hold has its own log-odds, drawn
+    towards zero as if each kind had ``prior_texts`` more texts with the tokens of
+    all; others have none. Null labels and null texts are left out; without both
+    kinds of label every score is low.
     """
     checkpoint_dir(documents.sparkSession)
     sample = (
@@ -164,39 +173,39 @@ def fit_toxicity(
         .distinct()
         .checkpoint()
     )
-    n = dict(texts.groupBy("toxic").count().collect())
+    held_back = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    learned, calibrating = texts.where(~held_back), texts.where(held_back)
+    n = dict(learned.groupBy("toxic").count().collect())
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic or not clean:
-        return ToxicityModel({}, drift, bias=-5.0, slope=1e-3)
+        return ToxicityModel({}, cost, bias=-5.0, slope=1e-3)
     kind = texts.schema["toxic"].dataType.simpleString()
     counts = (
-        texts.mapInPandas(_tokens, f"toxic {kind}, token array<string>")
+        learned.mapInPandas(_tokens, f"toxic {kind}, token array<string>")
         .select("toxic", F.explode("token").alias("token"))
         .groupBy("token")
         .agg(F.sum("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
+        .where(F.col("in_all") >= min_texts)
     )
-    prior = 5 * F.col("in_all") / (toxic + clean) + 0.01
-    in_clean = F.col("in_all") - F.col("in_toxic")
-    odds = F.log((F.col("in_toxic") + prior) / (toxic + 11 - F.col("in_toxic") - prior)) - F.log(
-        (in_clean + prior) / (clean + 11 - in_clean - prior)
-    )
-    kept = (
-        counts.where(F.col("in_toxic") >= min_texts)
-        .select("token", odds.alias("weight"))
-        .where(F.col("weight") >= min_weight)
-        .orderBy(F.desc("weight"), "token")
-        .limit(max_tokens)
-    )
-    model = ToxicityModel({r.token: r.weight for r in kept.collect()}, drift)
+    prior = prior_texts * F.col("in_all") / (toxic + clean)
+
+    def odds(held: Column, of: int) -> Column:
+        return (held + prior) / (of + prior_texts + 1 - held - prior)
+
+    log_odds = F.log(odds(F.col("in_toxic"), toxic) / odds(F.col("in_all") - F.col("in_toxic"), clean))
+    tokens = counts.select("token", log_odds.alias("log_odds")).toPandas()
+    model = ToxicityModel(dict(zip(tokens["token"], tokens["log_odds"], strict=True)), cost)
 
-    columns = f"evidence double, best double, words long, toxic {kind}"
-    measured = texts.mapInPandas(_evidence(model), columns).toPandas()
-    ordinary = measured[measured["toxic"] == 0]
-    rate, scale = _extreme_values(ordinary["best"].to_numpy(), ordinary["words"].to_numpy())
-    model = ToxicityModel(model.weights, drift, rate, scale)
-    measured = texts.mapInPandas(_evidence(model), columns).toPandas()
-    bias, slope = _logistic(measured["evidence"].to_numpy(), measured["toxic"].to_numpy(dtype=float))
-    return ToxicityModel(model.weights, drift, rate, scale, bias, slope)
+    measured = calibrating.mapInPandas(_measured(model), f"toxic {kind}, scores array<double>, words long").toPandas()
+    ordinary = measured[(measured["toxic"] == 0) & (measured["scores"].str.len() > 0)]
+    rate, scale = _extreme_values(ordinary["scores"].str[0].to_numpy(dtype=float), ordinary["words"].to_numpy())
+    model = replace(model, rate=rate, scale=scale)
+    evidence = [
+        sum(max(0.0, model.beyond_chance(score, n)) for score in scores)
+        for scores, n in zip(measured["scores"], measured["words"], strict=True)
+    ]
+    bias, slope = _logistic(np.array(evidence), measured["toxic"].to_numpy(dtype=float))
+    return replace(model, bias=bias, slope=slope)
 
 
 def _scored(model: ToxicityModel) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -207,10 +216,10 @@ def _scored(model: ToxicityModel) -> Callable[[Iterator[pd.DataFrame]], Iterator
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 if len(known) > 1_000_000:
                     known.clear()
-                evidence, found = model.evidence(text, known)
-                floor = math.log(model.scale * max(len(text) // 6, 1))
-                spans = [{"start": a, "end": b, "score": s} for a, b, s in found if model.rate * s > floor]
-                rows.append((doc_id, model.score(evidence), spans))
+                found, n_words = model.passages(text, known)
+                beyond = [(p, e) for p in found if (e := model.beyond_chance(p[2], n_words)) > 0]
+                spans = [{"start": a, "end": b, "score": s} for (a, b, s), _ in beyond]
+                rows.append((doc_id, model.score(sum(e for _, e in beyond)), spans))
             yield pd.DataFrame(rows, columns=["doc_id", "score", "passages"])
 
     return score

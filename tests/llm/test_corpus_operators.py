@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -187,6 +188,14 @@ def test_passages_are_maximal_segments():
         assert [(a, b) for a, b, _ in toxicity.passages(weights)] == by_definition(weights.tolist(), 0, len(weights))
 
 
+def test_passages_of_a_million_words():
+    """Many small segments that no later one can join."""
+    weights = np.tile([1.0, -1.5], 500_000)
+    started = time.process_time()
+    assert len(toxicity.passages(weights)) == 500_000
+    assert time.process_time() - started < 20
+
+
 def test_toxicity_learns_made_up_insults(spark, empty, documents):
     texts = [" ".join(words(30, i)) + (" grumblefoot" * 2 if i % 4 == 0 else "") for i in range(200)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -236,3 +245,12 @@ def test_fingerprints_estimate_likeness(documents, empty):
     alike, apart = near.select(fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.likeness(F.col("a"), F.col("c"))).first()
     assert abs(alike - 51 / 61) < 0.12 and apart < 0.12
     assert fingerprints.fingerprint_documents(empty).count() == 0
+
+
+def test_unrelated_short_texts_are_not_alike(spark):
+    texts = [(i, " ".join(words(3, 1000 + i))) for i in range(60)]
+    prints = fingerprints.fingerprint_documents(spark.createDataFrame(texts, "doc_id long, text string"))
+    prints = prints.select("document.doc_id", "fingerprint").checkpoint()
+    other = prints.select(F.col("doc_id").alias("other_id"), F.col("fingerprint").alias("other"))
+    pairs = prints.join(other, F.col("doc_id") < F.col("other_id"))
+    assert pairs.agg(F.max(fingerprints.likeness(F.col("fingerprint"), F.col("other")))).first()[0] < 0.2
