@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivestat.functions.brand import brand_of
@@ -130,14 +130,18 @@ def report_preview(report: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     return report.orderBy(*[F.col(k).asc() for k in keys]).limit(n)
 
 
+def site_of(archive: Column | str) -> Column:
+    """The site in an archive's name: its fourth part (``data_Q3_2021_s041.zip`` is of
+    ``s041``), NULL if it has none."""
+    return F.get(F.split(F.regexp_replace(archive, r"\.zip\z", ""), "_"), F.lit(3))
+
+
 def site_daily_summary(raw: DataFrame) -> DataFrame:
     """Per date and site: cleaned rows, their failures, and the failed share.
 
-    The site is the fourth part of the archive name (``data_Q3_2021_s041.zip``
-    is of ``s041``), NULL if it has none. Rows are de-duplicated within a site.
+    Rows are de-duplicated within a site.
     """
-    parts = F.split(F.regexp_replace("archive", r"\.zip\z", ""), "_")
-    sited = raw.select(F.get(parts, F.lit(3)).alias("site"), *cleaning.CLEANING_COLUMNS)
+    sited = raw.select(site_of("archive").alias("site"), *cleaning.CLEANING_COLUMNS)
     valid = cleaning.failure_domain_filter(cleaning.drop_incomplete_rows(sited))
     counts = valid.distinct().groupBy("date", "site").agg(
         F.count(F.lit(1)).alias("drive_count"),

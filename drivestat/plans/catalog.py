@@ -22,7 +22,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivestat.operators import audit, cleaning, discovery, periods, reports, validation
+from drivestat.functions.text import empty_to_null as null_if_empty, parse_int32
+from drivestat.operators import audit, cleaning, discovery, forecast, lifetimes, periods, reports, smart, validation
 from drivestat.plans import pipeline, storage
 from drivestat.plans.ingest import Ingested, ingest
 from drivestat.schemas import (
@@ -81,6 +82,27 @@ def deduped(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.deduplicate(cleaning.valid_rows(raw(spark, folder)))
 
 
+def headers(spark: SparkSession, folder: str) -> DataFrame:
+    """``archive, file_path, header`` of every member, once."""
+    return snapshot_files(spark, folder).groupBy(*FILE_KEY).agg(F.min("header").alias("header"))
+
+
+def valid_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid lines of the loaded files with their SMART fields: ``archive,
+    file_path, date, serial_number, model, failure, smart_fields``."""
+    days = drive_days(spark, folder).select(*FILE_KEY, "serial_number", "model", "failure", "smart_fields")
+    accepted = validation.reject_bad_files(validation.read_lines(days), ingested(spark, folder).dropped)
+    rows = accepted.select(
+        *FILE_KEY,
+        F.col("file_date").alias("date"),
+        null_if_empty("serial_number").alias("serial_number"),
+        null_if_empty("model").alias("model"),
+        parse_int32("failure").alias("failure"),
+        "smart_fields",
+    )
+    return cleaning.failure_domain_filter(cleaning.drop_incomplete_rows(rows))
+
+
 def extent(parts: Ingested) -> DataFrame:
     """First and last date of the raw rows, from the loaded files: all rows of a
     file have its date."""
@@ -248,6 +270,43 @@ def annual_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     return reports.annual_failure_rates(cleaning.valid_rows(raw(spark, folder)))
 
 
+def site_report_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which a site has no cleaned rows, and its rejected files then."""
+    parts = ingested(spark, folder)
+    site = reports.site_of("archive").alias("site")
+    valid = cleaning.failure_domain_filter(cleaning.drop_incomplete_rows(parts.raw))
+    rejected = discovery.with_file_date(parts.rejects).select(site, F.col("file_date").alias("date"))
+    return lifetimes.report_gaps(valid.select(site, "date"), rejected)
+
+
+def brand_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return lifetimes.brand_survival(lifetimes.drive_lives(deduped(spark, folder)))
+
+
+def smart_failure_signs(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often each SMART attribute is above zero before a failure.
+
+    What the fields of each file hold is stored first, so that Spark knows its size
+    when it joins the lines with it.
+    """
+    store = work_dir(spark, "smart")
+    named = headers(spark, folder)
+    smart.numbered_attributes(named).write.parquet(f"{store}/attributes")
+    attributes = spark.read.parquet(f"{store}/attributes")
+    smart.file_fields(named, attributes).write.parquet(f"{store}/fields")
+    return smart.failure_signs(valid_lines(spark, folder), spark.read.parquet(f"{store}/fields"), attributes)
+
+
+def failure_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drive's risk of failing within 30 days, for every month from 2022 on,
+    learned from the years before. What is known of each drive and month is stored
+    first, since learning and rating both read it."""
+    lines = valid_lines(spark, folder)
+    path = f"{work_dir(spark, 'forecast')}/facts"
+    forecast.monthly_facts(lines.join(headers(spark, folder), list(FILE_KEY))).write.parquet(path)
+    return forecast.failure_forecast(lines, spark.read.parquet(path), dt.date(2022, 1, 1), dt.date(2023, 9, 1))
+
+
 def failure_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return audit.failure_histogram(cleaned(spark, folder))
 

@@ -354,7 +354,90 @@ SELECT batch_start, date, drive_count, drive_failures FROM totals
 QUALIFY drive_count IS DISTINCT FROM lag(drive_count) OVER (PARTITION BY date ORDER BY batch_start)
 """
 
+SITE_REPORT_GAPS = CHAIN + r"""
+, sited AS (
+  SELECT DISTINCT string_split(regexp_replace(archive, '\.zip$', ''), '_')[4] AS site, date FROM raw
+  WHERE date IS NOT NULL AND serial_number IS NOT NULL AND model IS NOT NULL AND failure IN (0, 1)
+), following AS (
+  SELECT site, date, lead(date) OVER (PARTITION BY site ORDER BY date) AS next_date FROM sited
+), lost AS (
+  SELECT string_split(regexp_replace(archive, '\.zip$', ''), '_')[4] AS site, w.file_date
+  FROM rejects JOIN windowed w USING (archive, file_path)
+)
+SELECT site, date + 1 AS gap_start, next_date - 1 AS gap_end, CAST(next_date - date - 1 AS INTEGER) AS gap_days,
+       (SELECT count(*) FROM lost l
+        WHERE l.site IS NOT DISTINCT FROM f.site AND l.file_date > f.date AND l.file_date < f.next_date) AS rejected_files
+FROM following f WHERE next_date - date > 1"""
+
+BRAND_SURVIVAL = CHAIN + """
+, texts AS (
+  SELECT serial_number, model, count(DISTINCT date) AS n FROM deduped GROUP BY ALL
+), usual AS (
+  SELECT serial_number, model FROM texts
+  QUALIFY row_number() OVER (PARTITION BY serial_number ORDER BY n DESC, model) = 1
+), lives AS (
+  SELECT serial_number, min(date) AS born, max(date) AS last_date,
+         min(date) FILTER (WHERE failure = 1) AS failed_on
+  FROM deduped GROUP BY serial_number
+), aged AS (
+  SELECT CASE WHEN starts_with(model, 'CT') THEN 'Crucial' WHEN starts_with(model, 'DELLBOSS') THEN 'Dell BOSS'
+              WHEN starts_with(model, 'HGST') THEN 'HGST' WHEN starts_with(model, 'Seagate') THEN 'Seagate'
+              WHEN starts_with(model, 'ST') THEN 'Seagate' WHEN starts_with(model, 'TOSHIBA') THEN 'Toshiba'
+              WHEN starts_with(model, 'WDC') THEN 'Western Digital' ELSE 'Others' END AS brand,
+         coalesce(failed_on, last_date) - born AS days, failed_on IS NOT NULL AS failed
+  FROM lives JOIN usual USING (serial_number)
+), steps AS (
+  SELECT f.brand, f.days, count(*) FILTER (WHERE f.failed) AS failures,
+         (SELECT count(*) FROM aged a WHERE a.brand = f.brand AND a.days >= f.days) AS at_risk
+  FROM aged f GROUP BY f.brand, f.days HAVING failures > 0
+)
+SELECT brand, CAST(days AS INTEGER) AS days, at_risk, failures,
+       product(1 - failures / at_risk) OVER (PARTITION BY brand ORDER BY days) AS survival
+FROM steps"""
+
+#: The valid lines of loaded files with the names of their SMART fields.
+_VALID_LINES = CHAIN + """
+, named AS (
+  SELECT archive, file_path, min(header) AS header FROM snapshot_files GROUP BY ALL
+), valid_lines AS (
+  SELECT w.file_date AS date, d.serial_number, TRY_CAST(trim(d.failure) AS INTEGER) AS failure, d.smart_fields,
+         string_split(n.header, ',')[6:] AS names
+  FROM drive_days d JOIN windowed w USING (archive, file_path) JOIN named n USING (archive, file_path)
+  WHERE NOT EXISTS (SELECT 1 FROM rejects b WHERE b.archive = d.archive AND b.file_path = d.file_path)
+    AND d.serial_number <> '' AND d.model <> '' AND d.failure <> '' AND TRY_CAST(trim(d.failure) AS INTEGER) IN (0, 1)
+), failures AS (
+  SELECT serial_number, min(date) AS failed_on FROM valid_lines WHERE failure = 1 GROUP BY serial_number
+)"""
+
+SMART_FAILURE_SIGNS = _VALID_LINES + """
+, cells AS (
+  SELECT date, serial_number, unnest(names) AS attribute, unnest(smart_fields) AS value FROM valid_lines
+), readings AS (
+  SELECT date, serial_number, attribute, max(TRY_CAST(value AS BIGINT)) AS value FROM cells
+  WHERE attribute <> '' AND regexp_full_match(value, '[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL
+  GROUP BY ALL
+), judged AS (
+  SELECT attribute, value, coalesce(date >= failed_on - 29, false) AS soon
+  FROM readings LEFT JOIN failures USING (serial_number) WHERE failed_on IS NULL OR date <= failed_on
+), counted AS (
+  SELECT attribute, count(*) FILTER (WHERE soon) AS soon_days, count(*) FILTER (WHERE soon AND value > 0) AS soon_nonzero,
+         count(*) FILTER (WHERE NOT soon) AS other_days, count(*) FILTER (WHERE NOT soon AND value > 0) AS other_nonzero
+  FROM judged GROUP BY attribute
+)
+SELECT *, (soon_nonzero / nullif(soon_days, 0)) / nullif(other_nonzero / nullif(other_days, 0), 0) AS lift FROM counted"""
+
+#: Everything but the risk.
+FAILURE_FORECAST_ROWS = _VALID_LINES + """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, serial_number, min(date) AS as_of,
+       coalesce(any_value(failed_on) <= min(date) + 30, false) AS fails_soon
+FROM valid_lines LEFT JOIN failures USING (serial_number)
+WHERE (failed_on IS NULL OR date < failed_on) AND date BETWEEN DATE '2022-01-01' AND DATE '2023-08-31'
+GROUP BY ALL"""
+
 SQL_BY_QUERY = {
+    "site_report_gaps": SITE_REPORT_GAPS,
+    "brand_survival": BRAND_SURVIVAL,
+    "smart_failure_signs": SMART_FAILURE_SIGNS,
     "site_daily_summary": SITE_DAILY_SUMMARY,
     "annual_failure_rates": ANNUAL_FAILURE_RATES,
     "daily_updates_log": DAILY_UPDATES_LOG,

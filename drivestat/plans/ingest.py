@@ -4,9 +4,9 @@ The member listing is checked first (a metadata-only job): a ``.csv`` member
 whose name is not a date stops the ingest before anything is written, and the
 error names the files. Lines are then filtered to the read members and the date
 window, and a per-file aggregate finds the bad files and the lines of unlisted
-ones. That status, one small row per file, is stored and read back, so Spark
-knows its size when it joins the lines with the dropped files and need not
-shuffle them; the good files' lines become raw rows.
+ones. That status, one small row per file, is stored, and so are the few files to
+drop, so Spark knows their size when it joins the lines with them and need not
+shuffle the lines; the good files' lines become raw rows.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from drivestat.schemas import (
     MAX_TEXT_LENGTH,
     REASON_BAD_NAME,
 )
+from drivestat.session import work_dir
 
 
 class BadFileNameError(ValueError):
@@ -85,7 +86,11 @@ def ingest(
     found.write.mode("overwrite").parquet(status_path)
     status = lines.sparkSession.read.parquet(status_path)
     rejects = validation.rejected_files(status)
-    dropped = validation.dropped_files(status)
+    # The few dropped files are a table of their own: Spark judges a filtered table by
+    # its whole size, and would shuffle every line to join it with a large one.
+    dropped_path = work_dir(lines.sparkSession, "dropped-files")
+    validation.dropped_files(status).write.parquet(dropped_path)
+    dropped = lines.sparkSession.read.parquet(dropped_path)
     accepted = validation.reject_bad_files(read, dropped)
     raw = validation.raw_rows(accepted)
     if bad_names == "reject":

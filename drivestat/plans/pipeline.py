@@ -21,6 +21,7 @@ from drivestat.operators import audit, cleaning, discovery, reports, validation
 from drivestat.plans import storage
 from drivestat.plans.ingest import ingest
 from drivestat.schemas import CLEANED_SCHEMA, DEFAULT_WINDOW_END, DEFAULT_WINDOW_START
+from drivestat.sources import stores
 
 
 def choose_reports(analysis_types: Iterable[str | None] | None = None) -> list[str]:
@@ -192,7 +193,7 @@ def clean_range(
     # A month without valid raw rows has no new rows that would replace its old ones.
     filled = storage.months_of(cleaning.valid_rows(raw))
     held = storage.months_of(storage.read_cleaned(spark, paths.cleaned, ("date",)), first, after)
-    storage.empty_cleaned_months(spark, paths.cleaned, held - filled)
+    storage.empty_months(spark, paths.cleaned, CLEANED_SCHEMA, held - filled)
 
 
 def build_tables(
@@ -291,9 +292,11 @@ def resume_cleaning(spark: SparkSession, paths: TablePaths) -> None:
     nothing.
     """
     raw = storage.read_raw(spark, paths.raw).select("date")
-    if raw.isEmpty():
-        # No raw rows: the cleaned table is empty, whatever a stopped run left.
+    if raw.isEmpty() or not stores.exists(spark, paths.cleaned):
+        # The stopped run may not have come to the cleaned table; without raw rows
+        # that table is empty, whatever the run left.
         storage.replace_cleaned(spark.createDataFrame([], CLEANED_SCHEMA), paths.cleaned)
+    if raw.isEmpty():
         return
     # Months that only the cleaned table holds are covered too, so that they end empty.
     dates = raw.union(storage.read_cleaned(spark, paths.cleaned, ("date",)))

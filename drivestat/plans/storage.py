@@ -89,21 +89,30 @@ def widen_to_months(start: dt.date, end: dt.date) -> tuple[dt.date, dt.date]:
     return first, after
 
 
-def write_cleaned_months(cleaned: DataFrame, path: str) -> None:
-    """Replace, whole, every month present in ``cleaned``; keep the others.
+def write_raw_months(raw: DataFrame, path: str) -> None:
+    """Replace, whole, every month present in ``raw``; keep the others."""
+    _overwrite_months(raw.select(*RAW_SCHEMA.fieldNames()), path)
 
-    Dynamic partition overwrite stages the new files and swaps each touched
-    month folder at commit, so readers never see a half-written month.
-    """
-    rows = with_month(cleaned.select(*CLEANED_SCHEMA.fieldNames()))
+
+def _overwrite_months(rows: DataFrame, path: str) -> None:
     (
-        rows.write.mode("overwrite")
+        with_month(rows)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
 
 
+def write_cleaned_months(cleaned: DataFrame, path: str) -> None:
+    """Replace, whole, every month present in ``cleaned``; keep the others.
+
+    Dynamic partition overwrite stages the new files and swaps each touched
+    month folder at commit, so readers never see a half-written month.
+    """
+    _overwrite_months(cleaned.select(*CLEANED_SCHEMA.fieldNames()), path)
+
+
 def months_of(rows: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> set[dt.date]:
     """The months in which ``rows`` has dates, within ``[start, end)`` if given."""
     if start and end:
@@ -111,9 +120,9 @@ def months_of(rows: DataFrame, start: dt.date | None = None, end: dt.date | None
     return {r[0] for r in rows.select(month_start("date")).distinct().collect()}
 
 
-def empty_cleaned_months(spark: SparkSession, path: str, months: set[dt.date]) -> None:
-    """Replace the given months of the cleaned table by empty ones."""
-    nothing = spark.createDataFrame([], CLEANED_SCHEMA)
+def empty_months(spark: SparkSession, path: str, schema: T.StructType, months: set[dt.date]) -> None:
+    """Replace the given months of the table at ``path`` by empty ones."""
+    nothing = spark.createDataFrame([], schema)
     for month in sorted(months):
         nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION_COLUMN}={month}")
 

@@ -15,8 +15,10 @@ def _norm(value):
         return value
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if isinstance(value, float) and value.is_integer():
-        return int(value)
+    if isinstance(value, float):
+        # Sums and products in another order differ in their last digits.
+        value = float(f"{value:.9g}")
+        return int(value) if value.is_integer() else value
     return value
 
 

@@ -68,11 +68,18 @@ def test_one_archive_is_read_by_several_tasks(spark, tmp_path):
     index = zip_archives.member_index(spark, _archive(tmp_path, members))
     spread = stores.dealt(index, "path", "place").groupBy(F.spark_partition_id()).count().collect()
     assert len(spread) > 1 and sum(r["count"] for r in spread) == 28
-    (state,) = zip_archives.archive_states(index).collect()
-    later = _archive(tmp_path, members)
-    assert zip_archives.archive_states(zip_archives.member_index(spark, later)).first() == state
-    changed = _archive(tmp_path, {**members, "a/2020-01-28.csv": HEADER + "x,s1,M,1,1\n" * 50})
-    assert zip_archives.archive_states(zip_archives.member_index(spark, changed)).first() != state
+
+
+def test_a_member_keeps_its_state_until_its_contents_change(spark, tmp_path):
+    def states(members):
+        index = zip_archives.member_index(spark, _archive(tmp_path, members))
+        return {r.file_path: r.state for r in zip_archives.member_states(index).collect()}
+
+    members = {"a/2020-01-01.csv": HEADER + "x,s1,M,1,0\n", "a/2020-01-02.csv": HEADER}
+    before = states(members)
+    assert states(dict(reversed(members.items()))) == before
+    after = states({**members, "a/2020-01-01.csv": HEADER + "x,s1,M,1,1\n"})
+    assert [name for name in before if before[name] != after[name]] == ["a/2020-01-01.csv"]
 
 
 def test_a_store_that_tasks_cannot_open_is_named():
