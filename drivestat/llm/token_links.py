@@ -18,6 +18,7 @@ word is aligned once and looked up wherever it stands.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from drivestat.session import work_dir
@@ -37,11 +39,19 @@ _MARK = "▁"
 _CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 #: Texts in which a word is more than what stands between two spaces.
 _WIDE = re.compile(r"\s |^ | \Z")
+#: How a byte-level tokenizer cuts a text before it merges bytes.
+_BYTE_LEVEL_CUT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Longer words are encoded alone.
+_LONG_WORD = 500
 _MOST_WORDS = 150_000
 _MOST_CHARACTERS = 15_000_000
 #: Texts aligned in one go.
 _SLICE = 500
 
+#: What can follow an id in the text of the groups; a line ends with its word.
+_MARKS = ",|;\n"
+_COMMA, _BAR, _SEMICOLON, _LINE_END = range(4)
+
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -85,15 +95,27 @@ class WordAligner:
         self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
             self.bytes_a[number] = b"" if token in special else bytes(map(values.__getitem__, token))
+        self._merges = self._merging(path_a)
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         if any(_MARK in piece.lstrip(_MARK) for piece in pieces):
             raise ValueError("the piece model has pieces that reach from one word into the next")
         self.bytes_b = [b"" if self._b.is_control(i) or self._b.is_unknown(i) else piece_bytes(p) for i, p in enumerate(pieces)]
         self._spaced_a = np.array([t.startswith(b" ") for t in self.bytes_a])
         self._spaced_b = np.array([t.startswith(b" ") for t in self.bytes_b])
+        self._written = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in _MARKS]
         self._length_a, self._length_b = np.array([*map(len, self.bytes_a)]), np.array([*map(len, self.bytes_b)])
         self._forget()
 
+    def _merging(self, path_a: str) -> Encoding:
+        """Tokenizer A for many short words at once, where merging is most of the work."""
+        with open(path_a, encoding="utf-8") as file:
+            merges = json.load(file)["model"]["merges"]
+        merged = [self._a.token_to_id("".join(m.split(" ") if isinstance(m, str) else m)) for m in merges]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the byte-level tokenizer are not in the order of its merges")
+        ranks = {token: i for i, token in enumerate(self.bytes_a) if token}
+        return Encoding("byte-level", pat_str=_BYTE_LEVEL_CUT, mergeable_ranks=ranks, special_tokens={})
+
     def same_bytes(self) -> np.ndarray:
         """For every A id the B id of the same bytes, a whole piece before a single
         byte; -1 if there is none."""
@@ -114,27 +136,31 @@ class WordAligner:
         """Adds words whose tokens lie one after the other; ``first_a`` has the place
         of each word's first A token."""
         ends_a, ends_b = np.cumsum(self._length_a[ids_a]), np.cumsum(self._length_b[ids_b])
-        shared = np.intersect1d(ends_a, ends_b)
+        ended = np.zeros(max(ends_a[-1], ends_b[-1]) + 1, dtype=np.int8)
+        ended[ends_a] = 1
+        ended[ends_b] += 1
+        shared = ended == 2
+        group_at = np.cumsum(shared) - shared
         # An empty token ends where the one before it does and belongs to that one's group.
-        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
-        in_a, in_b = np.bincount(group_a, minlength=len(shared)), np.bincount(group_b, minlength=len(shared))
-        start_b = np.cumsum(in_b) - in_b
+        group_a, group_b, n_groups = group_at[ends_a], group_at[ends_b], np.count_nonzero(shared)
+        in_a, in_b = np.bincount(group_a, minlength=n_groups), np.bincount(group_b, minlength=n_groups)
+        after_a, after_b = np.cumsum(in_a), np.cumsum(in_b)
         per_a = in_b[group_a]
-        links = np.repeat(ids_a.astype(np.int64), per_a) << 32 | ids_b[_ranges(start_b[group_a], per_a)]
+        links = np.repeat(ids_a.astype(np.int64), per_a) << 32 | ids_b[_ranges((after_b - in_b)[group_a], per_a)]
 
-        word_of_group = np.searchsorted(first_a, np.cumsum(in_a) - in_a, side="right") - 1
+        word_of_group = np.searchsorted(first_a, after_a - in_a, side="right") - 1
         counts = np.stack(
             [np.bincount(word_of_group, x, len(words)) for x in (in_a, in_b, np.ones_like(in_a), in_a * in_b)], axis=1
         ).astype(np.int64)
-        texts_a, texts_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-        at_a, at_b, groups = 0, 0, []
-        for a, b in zip(in_a.tolist(), in_b.tolist(), strict=True):
-            groups.append(f"{','.join(texts_a[at_a : at_a + a])}|{','.join(texts_b[at_b : at_b + b])}")
-            at_a, at_b = at_a + a, at_b + b
-        at = 0
-        for n in counts[:, 2].tolist():
-            self.groups.append(";".join(groups[at : at + n]))
-            at += n
+        # Every id is written with the mark that follows it; a group's A ids come before its B ids.
+        marks_a, marks_b = np.full(len(ids_a), _COMMA), np.full(len(ids_b), _COMMA)
+        marks_a[after_a - 1] = _BAR
+        marks_b[after_b - 1] = _SEMICOLON
+        marks_b[after_b[np.cumsum(counts[:, 2]) - 1] - 1] = _LINE_END
+        written = np.empty(len(ids_a) + len(ids_b), dtype=np.int64)
+        written[np.arange(len(ids_a)) + (after_b - in_b)[group_a]] = ids_a * len(_MARKS) + marks_a
+        written[np.arange(len(ids_b)) + after_a[group_b]] = ids_b * len(_MARKS) + marks_b
+        self.groups.extend("".join(map(self._written.__getitem__, written.tolist())).split("\n")[:-1])
         self._add(words, np.ones(len(words), dtype=bool), counts, links)
 
     def _add(self, words: list[str], exact: np.ndarray, counts: np.ndarray, links: np.ndarray) -> None:
@@ -155,17 +181,19 @@ class WordAligner:
 
     def _learn(self, words: list[str]) -> None:
         self._new: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        plain = [w for w in words if w and " " not in w and _MARK not in w and not w[-1].isspace()]
+        plain = [
+            w for w in words if w and len(w) <= _LONG_WORD and " " not in w and _MARK not in w and not w[-1].isspace()
+        ]
         blocks = [plain[at : at + 500] for at in range(0, len(plain), 500)]
         texts = [" ".join(block) for block in blocks]
-        encoded = self._a.encode_batch_fast([f" {text}" for text in texts], add_special_tokens=False)
-        for block, text, a, b in zip(blocks, texts, encoded, self._b.encode(texts), strict=True):
-            ids_a, ids_b = np.array(a.ids), np.array(b, dtype=np.int64)
+        for block, text, b in zip(blocks, texts, self._b.encode(texts), strict=True):
+            a = self._merges.encode_ordinary(f" {text}")
+            ids_a, ids_b = np.array(a), np.array(b, dtype=np.int64)
             first = np.flatnonzero(self._spaced_a[ids_a])
             whole = f" {text}".encode()
             if (
                 len(first) == len(block) == self._spaced_b[ids_b].sum()
-                and b"".join(map(self.bytes_a.__getitem__, a.ids)) == whole
+                and b"".join(map(self.bytes_a.__getitem__, a)) == whole
                 and b"".join(map(self.bytes_b.__getitem__, b)) == whole
             ):
                 self._align(block, ids_a, ids_b, first)
