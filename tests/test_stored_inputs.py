@@ -124,6 +124,35 @@ def test_a_stream_without_files_in_the_window_gives_empty_counts(spark, tmp_path
     assert arrival.read_daily(spark, job.paths).count() == 0
 
 
+def test_the_database_is_configured_from_the_environment(monkeypatch):
+    """The credentials are made up."""
+    for name in ("HOST", "PORT", "DB", "USER", "PASSWORD"):
+        monkeypatch.delenv(f"POSTGRES_{name}", raising=False)
+    for name, value in (("HOST", "db.example"), ("DB", "drives"), ("USER", "reader")):
+        monkeypatch.setenv(f"POSTGRES_{name}", value)
+    with pytest.raises(RuntimeError, match="POSTGRES_PASSWORD"):
+        jdbc.JdbcSettings.from_env()
+    monkeypatch.setenv("POSTGRES_PASSWORD", "made-up")
+    settings = jdbc.JdbcSettings.from_env()
+    assert (settings.url, settings.user) == ("jdbc:postgresql://db.example:5432/drives", "reader")
+    monkeypatch.setenv("POSTGRES_PORT", "6543")
+    assert jdbc.JdbcSettings.from_env().url == "jdbc:postgresql://db.example:6543/drives"
+
+
+def test_cleaned_rows_are_read_by_date_ranges(spark):
+    settings = jdbc.JdbcSettings(
+        url=f"jdbc:derby:memory:cleaned_{uuid.uuid4().hex[:12]};create=true",
+        driver="org.apache.derby.jdbc.EmbeddedDriver",
+    )
+    rows = [(D(2020, 1, 1) + dt.timedelta(days=n), "M" * 255, n % 2) for n in range(40)] * 2
+    jdbc.append_cleaned(spark.createDataFrame(rows, "date date, model string, failure long"), settings)
+    stored = jdbc.read_cleaned_rows(spark, settings)
+    assert sorted(map(tuple, stored.collect())) == sorted(rows)
+    assert stored.groupBy(F.spark_partition_id()).count().count() == 8
+    with pytest.raises(Exception, match="(?i)truncat"):
+        jdbc.append_cleaned(spark.createDataFrame([(D(2020, 1, 1), "M" * 256, 0)], stored.schema), settings)
+
+
 def test_ids_stay_unique_over_two_appends(spark):
     settings = jdbc.JdbcSettings(
         url=f"jdbc:derby:memory:ids_{uuid.uuid4().hex[:12]};create=true",
