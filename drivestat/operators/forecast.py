@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivestat.functions.dates import month_start
-from drivestat.operators.lifetimes import first_failures
 from drivestat.operators.smart import attribute_names, reading
 
 
@@ -52,38 +51,53 @@ def monthly_facts(lines: DataFrame) -> DataFrame:
     )
 
 
-def failure_forecast(
-    lines: DataFrame, facts: DataFrame, start: dt.date, end: dt.date, within_days: int = 30, prior_rows: float = 200.0
-) -> DataFrame:
-    """Each drive's risk in the months from ``start`` to before ``end``:
-    ``month, serial_number, as_of, fails_soon, risk``.
+def with_outcomes(facts: DataFrame, failures: DataFrame, within_days: int = 30) -> DataFrame:
+    """Adds ``fails_soon`` to the months in which a drive has not failed yet.
 
-    Drives are rated until they fail. Only months whose outcome is known before
-    ``start`` are learned from. A fact's log-odds is drawn towards that of all drives as
-    if ``prior_rows`` more of these had the fact; a fact never met before says nothing.
-    Without anything to learn from every risk is one half.
+    ``failures`` has the first failure of each drive that fails.
     """
     fails_on = F.col("failed_on")
-    rows = (
-        facts.join(first_failures(lines), "serial_number", "left")
-        .filter(fails_on.isNull() | (F.col("as_of") < fails_on))
-        .withColumn("fails_soon", F.coalesce(fails_on <= F.date_add("as_of", within_days), F.lit(False)))
-    )
+    rows = facts.join(failures, "serial_number", "left").filter(fails_on.isNull() | (F.col("as_of") < fails_on))
+    soon = F.coalesce(fails_on <= F.date_add("as_of", within_days), F.lit(False))
+    return rows.withColumn("fails_soon", soon).drop("failed_on")
+
+
+def learned_odds(rows: DataFrame, start: dt.date, within_days: int = 30, prior_rows: float = 200.0) -> DataFrame:
+    """``fact, odds, share``: each fact's log-odds beyond that of all drives, of whom
+    ``share`` fail soon.
+
+    Only months whose outcome is known before ``start`` are learned from. A log-odds is
+    drawn towards zero as if ``prior_rows`` more drives had the fact. There is one row
+    for each model and each step of an attribute.
+    """
     past = rows.filter(F.date_add("as_of", within_days) < F.lit(start))
-    n, failed = past.agg(F.count(F.lit(1)), F.count_if("fails_soon")).first()
-    share = (failed + 1) / (n + 2)
+    n, n_failed = past.agg(F.count(F.lit(1)), F.count_if("fails_soon")).first()
+    share = (n_failed + 1) / (n + 2)
     known = (
         past.select("fails_soon", F.explode("facts").alias("fact"))
         .groupBy("fact")
         .agg(F.count_if("fails_soon").alias("failed"), F.count(F.lit(1)).alias("n"))
     )
-    held = F.col("failed") + prior_rows * share, F.col("n") - F.col("failed") + prior_rows * (1 - share)
-    odds = known.select("fact", (F.log(held[0] / held[1]) - F.log(F.lit(share / (1 - share)))).alias("odds"))
+    failed = F.col("failed") + prior_rows * share
+    working = F.col("n") - F.col("failed") + prior_rows * (1 - share)
+    odds = F.log(failed / working) - F.log(F.lit(share / (1 - share)))
+    return known.select("fact", odds.alias("odds"), F.lit(share).alias("share"))
+
+
+def failure_forecast(rows: DataFrame, odds: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Each drive's risk in the months from ``start`` to before ``end``:
+    ``month, serial_number, as_of, fails_soon, risk``.
+
+    A fact never met before says nothing. Without anything learned every risk is one
+    half. ``odds`` should be stored, so that Spark knows how small it is.
+    """
+    overall = odds.select("share").first()
+    share = overall["share"] if overall else 0.5
     rated = rows.filter(F.col("month").between(F.lit(start), F.date_sub(F.lit(end), 1)))
     key = ["month", "serial_number", "as_of", "fails_soon"]
     evidence = (
         rated.select(*key, F.explode("facts").alias("fact"))
-        .join(odds, "fact", "left")
+        .join(odds.select("fact", "odds"), "fact", "left")
         .groupBy(*key)
         .agg(F.avg(F.coalesce("odds", F.lit(0.0))).alias("evidence"))
     )

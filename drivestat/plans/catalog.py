@@ -300,11 +300,15 @@ def smart_failure_signs(spark: SparkSession, folder: str) -> DataFrame:
 def failure_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each drive's risk of failing within 30 days, for every month from 2022 on,
     learned from the years before. What is known of each drive and month is stored
-    first, since learning and rating both read it."""
+    first, since learning and rating both read it, and so is what was learned."""
     lines = valid_lines(spark, folder)
-    path = f"{work_dir(spark, 'forecast')}/facts"
-    forecast.monthly_facts(lines.join(headers(spark, folder), list(FILE_KEY))).write.parquet(path)
-    return forecast.failure_forecast(lines, spark.read.parquet(path), dt.date(2022, 1, 1), dt.date(2023, 9, 1))
+    store = work_dir(spark, "forecast")
+    facts = forecast.monthly_facts(lines.join(headers(spark, folder), list(FILE_KEY)))
+    forecast.with_outcomes(facts, lifetimes.first_failures(lines)).write.parquet(f"{store}/months")
+    months = spark.read.parquet(f"{store}/months")
+    start = dt.date(2022, 1, 1)
+    forecast.learned_odds(months, start).write.parquet(f"{store}/odds")
+    return forecast.failure_forecast(months, spark.read.parquet(f"{store}/odds"), start, dt.date(2023, 9, 1))
 
 
 def failure_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,7 +75,9 @@ def test_fields_are_named_by_their_own_header(spark):
 
 def _risks(lines, headers):
     facts = forecast.monthly_facts(lines.join(headers, ["archive", "file_path"]))
-    rated = forecast.failure_forecast(lines, facts, D(2022, 1, 1), D(2022, 3, 1))
+    months = forecast.with_outcomes(facts, lifetimes.first_failures(lines))
+    odds = forecast.learned_odds(months, D(2022, 1, 1))
+    rated = forecast.failure_forecast(months, odds, D(2022, 1, 1), D(2022, 3, 1))
     return {(r.month, r.serial_number): r for r in rated.collect()}
 
 
