@@ -50,6 +50,16 @@ def file_fields(headers: DataFrame, attributes: DataFrame) -> DataFrame:
     return headers.select(*FILE_KEY, "header").join(numbered, "header").select(*FILE_KEY, "fields")
 
 
+def _readings() -> Column:
+    """The readings of a line joined with its file's ``fields``: number and value."""
+    return F.filter(
+        F.transform("fields", lambda f: F.struct(
+            f["number"].alias("number"), reading(F.get(F.col("smart_fields"), f["place"])).alias("value")
+        )),
+        lambda r: r["value"].isNotNull(),
+    )
+
+
 def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), (number % _BITS).cast("int"))
 
@@ -75,12 +85,7 @@ def failure_signs(lines: DataFrame, fields: DataFrame, attributes: DataFrame, da
     ``lift`` says how much more common a reading above zero is before a failure.
     Days after a drive's first failure are left out.
     """
-    read = F.filter(
-        F.transform("fields", lambda f: F.struct(
-            f["number"].alias("number"), reading(F.get(F.col("smart_fields"), f["place"])).alias("value")
-        )),
-        lambda r: r["value"].isNotNull(),
-    )
+    read = _readings()
     held = lines.join(fields, list(FILE_KEY)).select("date", "serial_number", read.alias("read"))
     groups = F.array_distinct(F.transform("read", lambda r: F.floor(r["number"] / _BITS)))
     grouped = held.select("date", "serial_number", "read", F.explode(groups).alias("group"))
@@ -113,3 +118,45 @@ def failure_signs(lines: DataFrame, fields: DataFrame, attributes: DataFrame, da
     return counts.join(attributes, "number").select(
         "attribute", "soon_days", "soon_nonzero", "other_days", "other_nonzero", F.try_divide(*share).alias("lift")
     )
+
+
+def _merged_runs(runs: DataFrame, *owner: str) -> DataFrame:
+    """Joins the neighbouring runs of each owner that hold the same value."""
+    in_order = Window.partitionBy(*owner).orderBy("first_date")
+    starts = ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
+    marked = runs.withColumn("starts", starts.cast("int"))
+    return (
+        marked.withColumn("run", F.sum("starts").over(in_order))
+        .groupBy(*owner, "run")
+        .agg(
+            F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+            F.first("value").alias("value"), F.sum("readings").alias("readings"),
+        )
+        .drop("run")
+    )
+
+
+def value_history(lines: DataFrame, fields: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Each drive's readings as runs of days with the same value: ``serial_number,
+    attribute, first_date, last_date, value, readings``.
+
+    Of several readings on a date the greatest counts; dates without one do not end a run.
+    Lines are shuffled as they are, by drive and month, and split into attributes only
+    there. What is shuffled again, to join runs over months, is a row for each run, not
+    for each day.
+    """
+    held = lines.join(fields, list(FILE_KEY)).select(
+        "serial_number", F.trunc("date", "month").alias("month"), "date", _readings().alias("read")
+    )
+    monthly = ["serial_number", "month", "number"]
+    days = (
+        held.repartition("serial_number", "month")
+        .select("serial_number", "month", "date", F.inline("read"))
+        .groupBy(*monthly, "date")
+        .agg(F.max("value").alias("value"))
+    )
+    single = days.select(
+        *monthly, F.col("date").alias("first_date"), F.col("date").alias("last_date"), "value", F.lit(1).cast("long").alias("readings")
+    )
+    runs = _merged_runs(_merged_runs(single, *monthly), "serial_number", "number")
+    return runs.join(attributes, "number").select("serial_number", "attribute", "first_date", "last_date", "value", "readings")

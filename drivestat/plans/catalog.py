@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivestat.functions.text import empty_to_null as null_if_empty, parse_int32
-from drivestat.operators import audit, cleaning, discovery, forecast, lifetimes, periods, reports, smart, validation
+from drivestat.operators import archive_copies, audit, cleaning, discovery, fleet, forecast, lifetimes, periods
+from drivestat.operators import reports, smart, validation
 from drivestat.plans import pipeline, storage
 from drivestat.plans.ingest import Ingested, ingest
 from drivestat.schemas import (
@@ -283,18 +284,51 @@ def brand_survival(spark: SparkSession, folder: str) -> DataFrame:
     return lifetimes.brand_survival(lifetimes.drive_lives(deduped(spark, folder)))
 
 
-def smart_failure_signs(spark: SparkSession, folder: str) -> DataFrame:
-    """How much more often each SMART attribute is above zero before a failure.
+def _smart_fields(spark: SparkSession, folder: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """What the SMART fields of each file hold, and the numbered attributes.
 
-    What the fields of each file hold is stored first, so that Spark knows its size
-    when it joins the lines with it.
+    Both are stored, so that Spark knows their size when it joins the lines with them.
     """
-    store = work_dir(spark, "smart")
     named = headers(spark, folder)
     smart.numbered_attributes(named).write.parquet(f"{store}/attributes")
     attributes = spark.read.parquet(f"{store}/attributes")
     smart.file_fields(named, attributes).write.parquet(f"{store}/fields")
-    return smart.failure_signs(valid_lines(spark, folder), spark.read.parquet(f"{store}/fields"), attributes)
+    return spark.read.parquet(f"{store}/fields"), attributes
+
+
+def smart_failure_signs(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often each SMART attribute is above zero before a failure."""
+    return smart.failure_signs(valid_lines(spark, folder), *_smart_fields(spark, folder, work_dir(spark, "smart")))
+
+
+def smart_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every drive's SMART readings as a stored table of value changes, read back."""
+    store = work_dir(spark, "smart-history")
+    history = smart.value_history(valid_lines(spark, folder), *_smart_fields(spark, folder, store))
+    history.write.parquet(f"{store}/history")
+    return spark.read.parquet(f"{store}/history")
+
+
+def fleet_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's drives in service, joined, failed and withdrawn, month by month."""
+    valid = cleaning.failure_domain_filter(cleaning.drop_incomplete_rows(raw(spark, folder)))
+    return fleet.fleet_turnover(valid.select(reports.site_of("archive").alias("site"), "date", "serial_number", "failure"))
+
+
+def spare_drive_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How many drives of each model are expected to fail in each quarter from 2021 on,
+    and how many did. The counts by quarter are stored, since the forecast reads them twice."""
+    path = f"{work_dir(spark, 'spares')}/at_risk"
+    fleet.quarters_at_risk(cleaning.valid_rows(raw(spark, folder)), dt.date(2023, 10, 1)).write.parquet(path)
+    return fleet.spare_drive_forecast(spark.read.parquet(path), dt.date(2021, 1, 1))
+
+
+def archive_copy_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """The drive lines that re-issued and backup archives add or lack."""
+    path = f"{work_dir(spark, 'copies')}/compared"
+    csv_members = discovery.archive_junk_filter(members(spark, folder)).filter(F.endswith("file_path", F.lit(".csv")))
+    archive_copies.copied_members(csv_members).write.parquet(path)
+    return archive_copies.copy_differences(drive_days(spark, folder), spark.read.parquet(path))
 
 
 def failure_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -434,7 +434,89 @@ FROM valid_lines LEFT JOIN failures USING (serial_number)
 WHERE (failed_on IS NULL OR date < failed_on) AND date BETWEEN DATE '2022-01-01' AND DATE '2023-08-31'
 GROUP BY ALL"""
 
+SMART_HISTORY = _VALID_LINES + """
+, cells AS (
+  SELECT date, serial_number, unnest(names) AS attribute, unnest(smart_fields) AS value FROM valid_lines
+), readings AS (
+  SELECT date, serial_number, attribute, max(TRY_CAST(value AS BIGINT)) AS value FROM cells
+  WHERE attribute <> '' AND regexp_full_match(value, '[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL
+  GROUP BY ALL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY serial_number, attribute ORDER BY date)
+            - row_number() OVER (PARTITION BY serial_number, attribute, value ORDER BY date) AS island
+  FROM readings
+)
+SELECT serial_number, attribute, min(date) AS first_date, max(date) AS last_date, value, count(*) AS readings
+FROM placed GROUP BY serial_number, attribute, value, island"""
+
+FLEET_TURNOVER = CHAIN + r"""
+, sited AS (
+  SELECT coalesce(string_split(regexp_replace(archive, '\.zip$', ''), '_')[4], '-none-') AS site, date, serial_number, failure
+  FROM raw WHERE serial_number IS NOT NULL AND model IS NOT NULL AND failure IN (0, 1)
+), sites AS (
+  SELECT site, min(date) AS opened, max(date) AS closed FROM sited GROUP BY site
+), drives AS (
+  SELECT site, serial_number, min(date) AS came, min(date) FILTER (WHERE failure = 1) AS failed_on, max(date) AS last_date
+  FROM sited GROUP BY ALL
+), lives AS (
+  SELECT site, date_trunc('month', came) AS came, date_trunc('month', failed_on) AS failed_on,
+         CASE WHEN failed_on IS NULL AND last_date < closed THEN date_trunc('month', last_date) END AS withdrawn_on
+  FROM drives JOIN sites USING (site)
+), calendar AS (
+  SELECT site, CAST(unnest(generate_series(date_trunc('month', opened), date_trunc('month', closed), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM sites
+)
+SELECT nullif(c.site, '-none-') AS site, month,
+       count(*) FILTER (WHERE came < month AND coalesce(failed_on, withdrawn_on, DATE '9999-01-01') >= month) AS at_start,
+       count(*) FILTER (WHERE came = month) AS joined, count(*) FILTER (WHERE failed_on = month) AS failed,
+       count(*) FILTER (WHERE withdrawn_on = month) AS withdrawn,
+       count(*) FILTER (WHERE came <= month AND coalesce(failed_on, withdrawn_on, DATE '9999-01-01') > month) AS at_end
+FROM calendar c JOIN lives l ON l.site = c.site GROUP BY c.site, month"""
+
+#: Everything but the forecast.
+SPARE_DRIVE_ROWS = CHAIN + """
+, quarters AS (
+  SELECT CAST(unnest(generate_series(DATE '2021-01-01', DATE '2023-07-01', INTERVAL 3 MONTH)) AS DATE) AS quarter
+), failures AS (
+  SELECT serial_number, min(date) AS failed_on FROM deduped WHERE failure = 1 GROUP BY serial_number
+), at_risk AS (
+  SELECT DISTINCT quarter, serial_number, failed_on
+  FROM quarters JOIN deduped ON date >= quarter - INTERVAL 3 MONTH AND date < quarter
+  LEFT JOIN failures USING (serial_number) WHERE failed_on IS NULL OR failed_on >= quarter
+), texts AS (
+  SELECT quarter, serial_number, failed_on, model, count(DISTINCT date) AS n
+  FROM at_risk JOIN deduped USING (serial_number) WHERE date < quarter GROUP BY ALL
+), usual AS (
+  SELECT * FROM texts QUALIFY row_number() OVER (PARTITION BY quarter, serial_number ORDER BY n DESC, model) = 1
+)
+SELECT quarter, model, count(*) AS drives,
+       count(*) FILTER (WHERE failed_on < quarter + INTERVAL 3 MONTH) AS failures
+FROM usual GROUP BY quarter, model"""
+
+ARCHIVE_COPY_DIFFERENCES = r"""
+WITH files AS (
+  SELECT DISTINCT archive, file_path, regexp_replace(regexp_replace(archive, '^backup/', ''), '_fix\.zip$', '.zip') AS original,
+         CASE WHEN contains(file_path, '/') THEN file_path[strpos(file_path, '/') + 1:] ELSE file_path END AS below
+  FROM snapshot_files
+  WHERE suffix(file_path, '.csv') AND NOT list_contains(string_split(file_path, '/'), '__MACOSX')
+), pairs AS (
+  SELECT c.archive, c.file_path, o.archive AS original_archive, o.file_path AS original_path
+  FROM files c JOIN files o ON o.archive = c.original AND o.below = c.below WHERE c.archive <> c.original
+), copied AS (
+  SELECT p.archive, p.file_path, serial_number, model, failure
+  FROM (SELECT DISTINCT archive, file_path FROM pairs) p JOIN drive_days USING (archive, file_path)
+), originals AS (
+  SELECT p.archive, p.file_path, serial_number, model, failure
+  FROM pairs p JOIN drive_days d ON d.archive = original_archive AND d.file_path = original_path
+)
+SELECT *, 'copy' AS found_in FROM (FROM copied EXCEPT FROM originals)
+UNION ALL
+SELECT *, 'original' FROM (FROM originals EXCEPT FROM copied)"""
+
 SQL_BY_QUERY = {
+    "smart_history": SMART_HISTORY,
+    "fleet_turnover": FLEET_TURNOVER,
+    "archive_copy_differences": ARCHIVE_COPY_DIFFERENCES,
     "site_report_gaps": SITE_REPORT_GAPS,
     "brand_survival": BRAND_SURVIVAL,
     "smart_failure_signs": SMART_FAILURE_SIGNS,

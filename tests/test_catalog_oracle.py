@@ -14,6 +14,7 @@ from drivestat.plans import catalog, catalog_sql
 from tests.helpers import assert_same_bag
 
 STORED = {
+    "smart_history",
     "date_range_scan",
     "daily_updates_log",
     "ingest_snapshots",
