@@ -9,6 +9,7 @@ compared, down to the records.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,17 +23,21 @@ NARROWEST = 1 << 18
 FANOUT = 32
 
 
-def warc_records(pages: DataFrame, pages_per_file: int = 1000) -> DataFrame:
+def warc_records(pages: DataFrame, pages_per_file: int = 1000, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Pages as the records of WARC files: archive, offset and record.
 
     Pages are filed by ranges of page_id, so no file outgrows one task. A
     record is its header, the page and two line ends; offsets count the bytes
     before it in its file. Null texts are empty. Equal ids follow each other in
-    the order of their address and content.
+    the order of their address and content. ``date`` is when the pages were taken;
+    a record's own id follows from its page, so that archives can be made again.
     """
     address, html = F.coalesce("url", F.lit("")), F.coalesce("html", F.lit(""))
+    digits = F.md5(F.concat_ws(" ", F.col("page_id").cast("string"), address))
+    record_id = F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     header = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: "), address,
+        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), record_id,
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), address,
         F.lit("\r\nWARC-Block-Digest: sha256:"), F.sha2(html, 256),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html).cast("string"),
         F.lit("\r\n\r\n"),
@@ -49,27 +54,65 @@ def warc_records(pages: DataFrame, pages_per_file: int = 1000) -> DataFrame:
     )
 
 
+def _stated_end(content: bytes, at: int) -> int:
+    """Where the record at ``at`` ends by its header; -1 if that cannot be right."""
+    head = content.find(b"\r\n\r\n", at)
+    if head < 0 or not content.startswith(b"WARC/", at):
+        return -1
+    for line in content[at:head].split(b"\r\n")[1:]:
+        name, _, value = line.partition(b":")
+        if name.strip().lower() == b"content-length" and value.strip().isdigit():
+            end = head + 8 + int(value)
+            return end if end == len(content) or content.startswith(b"WARC/", end) else -1
+    return -1
+
+
+def _plain_records(content: bytes) -> Iterator[tuple[int, bytes]]:
+    """Offsets and records of a WARC file. A record with a damaged header ends where
+    the next one starts."""
+    at = 0
+    while at < len(content):
+        end = _stated_end(content, at)
+        if end < 0:
+            following = content.find(b"\r\n\r\nWARC/", at)
+            end = len(content) if following < 0 else following + 4
+        yield at, content[at:end]
+        at = end
+
+
+def _gzip_records(content: bytes, step: int = 1 << 16) -> Iterator[tuple[int, bytes]]:
+    """Offsets and records of a compressed WARC file, whose records are compressed one
+    by one. One that cannot be read is given as stored, up to the next."""
+    at = 0
+    while at < len(content):
+        reader, parts, end = zlib.decompressobj(wbits=31), [], at
+        try:
+            while not reader.eof and end < len(content):
+                parts.append(reader.decompress(content[end : end + step]))
+                end = min(end + step, len(content))
+            end -= len(reader.unused_data)
+        except zlib.error:
+            parts = None
+        if parts is None or not reader.eof:
+            following = content.find(b"\x1f\x8b\x08", at + 1)
+            end = len(content) if following < 0 else following
+            parts = [content[at:end]]
+        yield at, b"".join(parts)
+        at = end
+
+
 def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cuts whole WARC files into their records by the stated lengths."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
-            rows, at = [], 0
-            while at < len(content):
-                head = content.find(b"\r\n\r\n", at)
-                fields = dict(
-                    line.lower().split(b":", 1) for line in content[at:head].split(b"\r\n")[1:] if b":" in line
-                )
-                if head < 0 or b"content-length" not in fields:  # damage: the rest is one record
-                    end = len(content)
-                else:
-                    end = min(len(content), head + 8 + int(fields[b"content-length"]))
-                rows.append((path.rsplit("/", 1)[-1], at, content[at:end]))
-                at = end
-            yield pd.DataFrame(rows, columns=["archive", "offset", "record"])
+            name = path.rsplit("/", 1)[-1]
+            records = _gzip_records(content) if name.endswith(".gz") else _plain_records(content)
+            yield pd.DataFrame([(name, *record) for record in records], columns=["archive", "offset", "record"])
 
 
 def read_warc(spark, path: str) -> DataFrame:
-    """Records of uncompressed WARC files, one file a task (files up to 2 GiB)."""
+    """Records of WARC files, plain or with each record compressed (``.warc.gz``), one
+    file a task (files up to 2 GiB). Damage to a record's header costs that record
+    only; offsets count the bytes as stored."""
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInPandas(_split, "archive string, offset long, record binary")
 

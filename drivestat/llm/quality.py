@@ -4,7 +4,8 @@ Two base rules reject very short texts and texts that repeat runs of words. The
 method's own rule compares a document with its language: the shares of
 character classes and of common words are held against the mean shares over all
 documents of that language by the Jensen-Shannon distance. A document is too far
-off if it lies many spreads above the median distance of its language. Short
+off if it lies many spreads above the median distance of its language. Documents
+of no known language are held against all documents, by their characters. Short
 texts vary more by chance, so medians and spreads are taken among texts of like
 length, and each comparison has a minimum length below which it says nothing.
 """
@@ -40,17 +41,18 @@ CHAR_SPREADS = 15
 WORD_SPREADS = 4.5
 #: Accepted above the median in any case, as many equal texts leave no spread.
 MIN_MARGIN = 0.05
-#: A median needs so many documents; the limit is fixed for languages with fewer.
+#: A mean or median needs so many documents; languages with fewer are judged like unknown ones.
 MIN_DOCUMENTS = 30
-FIXED_LIMIT = 0.3
+#: Stands for all documents where a language has no reference.
+ALL = ""
 #: Lengths are classed by powers of two, from below 2^6 to 2^10 words and more.
 SHORTEST, LONGEST = 5, 10
 RUN_WORDS = 8
 
 
 class Reference(NamedTuple):
-    """Mean shares of a language, and the largest accepted distances from them
-    by class of length."""
+    """Mean shares of a language or of all documents, and the largest accepted
+    distances from them by class of length."""
 
     char_shares: list[float]
     word_shares: list[float]
@@ -116,35 +118,52 @@ def _length_class(n_words: Column) -> Column:
 
 
 def _of_language(lang: Column, values: dict[str, list[float]]) -> Column:
-    """The values of the row's language; null if it has none."""
-    known = [x for name, of in values.items() for x in (F.lit(name), F.array(*map(F.lit, of)))]
-    return F.element_at(F.create_map(*known), lang) if known else F.lit(None).cast("array<double>")
+    """The values of a language, or those of all documents if it has none of its own."""
+    if not values:
+        return F.lit(None).cast("array<double>")
+    known = F.create_map(*[x for name, of in values.items() for x in (F.lit(name), F.array(*map(F.lit, of)))])
+    return F.element_at(known, F.when(lang.isin(*values), lang).otherwise(ALL))
 
 
 def language_references(documents: DataFrame) -> dict[str, Reference]:
     """Mean shares of character classes and common words over all documents of
     each language in COMMON_WORDS that are long enough, and the limits that
-    follow from the distances of all its documents."""
+    follow from the distances of all its documents.
+
+    ALL has the mean character shares of all documents, for languages with few
+    documents and unknown ones. It has no common words of its own.
+    """
     checkpoint_dir(documents.sparkSession)
+    lang = F.when(F.col("document.lang").isin(*COMMON_WORDS), F.col("document.lang")).otherwise(ALL)
     rows = (
         _histograms(documents.select("text", "lang"))
-        .where(F.col("document.lang").isin(*COMMON_WORDS) & (F.col("word_chars") >= MIN_CHARS))
-        .select(F.col("document.lang").alias("lang"), F.size("words").alias("n_words"), "char_shares", "word_shares")
+        .where(F.col("word_chars") >= MIN_CHARS)
+        .select(lang.alias("lang"), F.size("words").alias("n_words"), "char_shares", "word_shares")
         .checkpoint()
     )
     sizes = {"char_shares": len(CLASSES) + 2, "word_shares": 1 + max(map(len, COMMON_WORDS.values()))}
     means = [F.array(*[F.avg(F.get(name, F.lit(n))) for n in range(size)]).alias(name) for name, size in sizes.items()]
-    found = {r.lang: r for r in rows.where(F.col("n_words") >= MIN_WORDS).groupBy("lang").agg(*means).collect()}
-    if not found:
+    long_rows = rows.where(F.col("n_words") >= MIN_WORDS)
+    by_language = long_rows.where(F.col("lang") != ALL).groupBy("lang").agg(*means, F.count("*").alias("n")).collect()
+    found = {r.lang: r for r in by_language if r.n >= MIN_DOCUMENTS}
+    overall = rows.agg(*means).first()
+    if overall.char_shares[0] is None:
         return {}
-    distances = rows.select(
-        "lang", _length_class(F.col("n_words")).alias("length"),
-        _distance(F.col("char_shares"), _of_language(F.col("lang"), {k: r.char_shares for k, r in found.items()})).alias("char"),
-        F.when(
-            F.col("n_words") >= MIN_WORDS,
-            _distance(F.col("word_shares"), _of_language(F.col("lang"), {k: r.word_shares for k, r in found.items()})),
-        ).alias("word"),
+    char_shares = {name: r.char_shares for name, r in found.items()} | {ALL: overall.char_shares}
+    word_shares = {name: r.word_shares for name, r in found.items()} | {ALL: [0.0]}
+
+    # Every document counts for its language, if that has a reference, and for ALL.
+    known = F.col("lang").isin(*found)
+    word = F.when(
+        known & (F.col("n_words") >= MIN_WORDS), _distance(F.col("word_shares"), _of_language(F.col("lang"), word_shares))
+    )
+    measured = rows.select(
+        "lang", _length_class(F.col("n_words")).alias("length"), word.alias("word"),
+        _distance(F.col("char_shares"), _of_language(F.col("lang"), char_shares)).alias("own"),
+        _distance(F.col("char_shares"), _of_language(F.lit(ALL), char_shares)).alias("general"),
     )
+    both = F.array(F.struct("lang", F.col("own").alias("char")), F.struct(F.lit(ALL).alias("lang"), F.col("general").alias("char")))
+    distances = measured.select("length", "word", F.inline(F.when(known, both).otherwise(F.slice(both, 2, 1))))
     quartiles = [F.percentile_approx(name, [0.25, 0.5]).alias(name) for name in ("char", "word")]
     counts = [F.count(name).alias(f"n_{name}") for name in ("char", "word")]
     groups = {(r.lang, r.length): r for r in distances.rollup("lang", "length").agg(*quartiles, *counts).collect()}
@@ -159,9 +178,9 @@ def language_references(documents: DataFrame) -> dict[str, Reference]:
         out = []
         for length in range(LONGEST - SHORTEST + 1):
             near = [groups[key] for key in ((lang, length), (lang, None)) if key in groups]
-            group = next((r for r in near if r[f"n_{name}"] >= MIN_DOCUMENTS), None)
-            if group is None:
-                out.append(FIXED_LIMIT)
+            group = next((r for r in near if r[f"n_{name}"] >= MIN_DOCUMENTS), near[-1])
+            if not group[f"n_{name}"]:  # no document is long enough to be judged
+                out.append(1.0)
                 continue
             low, middle = group[name]
             spread = (middle - low) * (1 + 3.6 / math.sqrt(group[f"n_{name}"]))
@@ -169,8 +188,8 @@ def language_references(documents: DataFrame) -> dict[str, Reference]:
         return out
 
     return {
-        lang: Reference(r.char_shares, r.word_shares, limits(lang, "char", CHAR_SPREADS), limits(lang, "word", WORD_SPREADS))
-        for lang, r in found.items()
+        lang: Reference(char_shares[lang], word_shares[lang], limits(lang, "char", CHAR_SPREADS), limits(lang, "word", WORD_SPREADS))
+        for lang in char_shares
     }
 
 
@@ -181,8 +200,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     earlier line) and n_repeat_words (words in runs of eight that the text holds
     twice or more) describe the text; base_failed is true below 20 words or if
     more than 30 % of the words repeat. char_distance and word_distance are null
-    where the text is too short or its language has no reference; such texts
-    pass. A null text has no words and fails. Repeated rows are judged alike and
+    where the text is too short, and word_distance also where the language has no
+    reference; a null distance passes. A null text has no words and fails. Repeated rows are judged alike and
     an empty table gives an empty result.
     """
     references = language_references(documents)
@@ -226,7 +245,8 @@ def _judged(rows: DataFrame, references: dict[str, Reference]) -> DataFrame:
             "base_failed": (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")),
             "char_distance": F.when(long_enough, _distance(F.col("char_shares"), reference("char_shares"))),
             "word_distance": F.when(
-                long_enough & (F.col("n_words") >= MIN_WORDS), _distance(F.col("word_shares"), reference("word_shares"))
+                long_enough & (F.col("n_words") >= MIN_WORDS) & F.col("document.lang").isin(*references),
+                _distance(F.col("word_shares"), reference("word_shares")),
             ),
         }
     )

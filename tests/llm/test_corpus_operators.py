@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import time
@@ -103,6 +104,24 @@ def test_warc_files_split_into_their_records(spark, tmp_path):
     assert back == rows
 
 
+def test_damage_to_a_header_costs_one_record(spark, tmp_path):
+    """Lengths and a compressed record are damaged on purpose; pages may hold record starts."""
+    pages = spark.createDataFrame([(i, f"http://x/{i}", f"page {i} \r\n\r\nWARC/1.1 " * 9) for i in range(20)], "page_id long, url string, html string")
+    whole = [bytes(r.record) for r in fixity.warc_records(pages).orderBy("offset").collect()]
+    hurt = list(whole)
+    hurt[3] = hurt[3].replace(b"Content-Length: ", b"Content-Length: x")
+    hurt[8] = hurt[8].replace(b"Content-Length: 1", b"Content-Length: 9")
+    (tmp_path / "a.warc").write_bytes(b"".join(hurt))
+    packed = [gzip.compress(r) for r in whole]
+    packed[5] = packed[5][:30] + b"\xff\xff\xff\xff" + packed[5][34:]
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(packed))
+    back = defaultdict(set)
+    for row in fixity.read_warc(spark, str(tmp_path)).collect():
+        back[row.archive].add(bytes(row.record))
+    assert set(whole) - back["a.warc"] == {whole[3], whole[8]}
+    assert set(whole) - back["b.warc.gz"] == {whole[5]}
+
+
 def test_near_copies_match_brute_force(spark, empty, documents):
     draw = random.Random(3)
     texts = []
@@ -238,6 +257,18 @@ def test_quality_rejects_words_between_separators(spark):
     assert {r.doc_id for r in rows if r.kept} == set(range(200))
 
 
+def test_quality_without_a_known_language(spark):
+    """Made-up prose, mostly English; pages of symbols go in every language and in none."""
+    langs = ["en"] * 8 + [None, "xx"]
+    texts = [" ".join(words(150 + i % 90, i)) + "." for i in range(200)]
+    texts += [" ".join("#$%" * 2 if j % 2 else w for j, w in enumerate(words(150, 500 + i))) for i in range(10)]
+    rows = [(i, t, langs[i % 10]) for i, t in enumerate(texts)] + [(300, texts[0], "fr"), (301, texts[205], "fr")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = {r.document.doc_id: r for r in quality.judge_documents(table).collect()}
+    assert {i for i, r in judged.items() if r.kept and i < 300} == set(range(200))
+    assert judged[300].kept and judged[8].word_distance is None and judged[8].char_distance is not None
+
+
 def test_fingerprints_estimate_likeness(documents, empty):
     rows = {r.document.doc_id: r.fingerprint for r in fingerprints.fingerprint_documents(documents).collect()}
     assert rows[0] == rows[2] and rows[3] == rows[4] == rows[5] and len(rows[0]) == fingerprints.BINS
