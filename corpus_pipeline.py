@@ -29,11 +29,11 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the lowest doc_id of each class of near copies, and all
-    documents without a doc_id."""
+    documents without a doc_id. Where different texts share that doc_id, all stay."""
     classes = near_copies.find_near_copies(docs.select("doc_id", "text"), similarity=0.8)
     kept = classes.where("doc_id = class_id").select("doc_id").distinct()
     others = docs.where("doc_id is null")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]).union(others)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]).union(others)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
