@@ -89,8 +89,8 @@ class TablePaths:
 
 @dataclass
 class RunResult:
-    """What a run wrote: report folders by kind, and the report DataFrames
-    read from the stored cleaned table."""
+    """What a run wrote: the report DataFrames over the stored cleaned table, and the
+    report folders, by kind."""
 
     reports: dict[str, DataFrame] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
@@ -212,6 +212,16 @@ def build_tables(
     clean_tables(spark, paths)
 
 
+def write_reports(cleaned: DataFrame, chosen: Iterable[str], out_dir: str, run_time: dt.datetime) -> RunResult:
+    """Write the chosen reports over cleaned rows as CSV folders; each reads only the
+    columns that it needs."""
+    makers = {"daily": reports.daily_summary, "yearly": reports.yearly_brand_summary}
+    result = RunResult({kind: makers[kind](cleaned) for kind in chosen})
+    for kind, report in result.reports.items():
+        result.folders[kind] = storage.write_report_csv(report, out_dir, kind, run_time)
+    return result
+
+
 def run_drive_analysis(
     spark: SparkSession,
     members: DataFrame,
@@ -231,17 +241,8 @@ def run_drive_analysis(
     """
     run_time = run_time or dt.datetime.now()
     build_tables(spark, members, lines, paths, start, end, check_archive=check_archive, bad_names=bad_names)
-    result = RunResult()
-    chosen = choose_reports(analysis_types)
-    if "daily" in chosen:
-        daily_input = storage.read_cleaned(spark, paths.cleaned, ("date", "failure"))
-        result.reports["daily"] = reports.daily_summary(daily_input)
-    if "yearly" in chosen:
-        yearly_input = storage.read_cleaned(spark, paths.cleaned, ("date", "model", "failure"))
-        result.reports["yearly"] = reports.yearly_brand_summary(yearly_input)
-    for kind, report in result.reports.items():
-        result.folders[kind] = storage.write_report_csv(report, paths.reports, kind, run_time)
-    return result
+    cleaned = storage.read_cleaned(spark, paths.cleaned)
+    return write_reports(cleaned, choose_reports(analysis_types), paths.reports, run_time)
 
 
 def stacked_reports(spark: SparkSession, result: RunResult) -> DataFrame:
