@@ -20,7 +20,10 @@ write, each batch recomputes the counts of the dates it touched from the
 stored raw rows of those dates (partition pruning on ``month``, pushed filter
 on ``date``) and overwrites those dates in the daily table, partitioned by
 date. The work per batch grows with the touched dates, not with the table.
-The dates changed by a batch are also kept in an update log keyed by batch.
+The new counts of the dates whose counts a batch changed are also kept in an update
+log keyed by batch.
+
+Every batch adds a small file to each month it touches; ``compact`` merges them.
 """
 
 from __future__ import annotations
@@ -45,6 +48,7 @@ from drivestat.schemas import (
     REJECTS_SCHEMA,
 )
 from drivestat.sources import csv_files, stores
+from drivestat.streaming import compaction
 
 # The columns of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType(
@@ -67,6 +71,7 @@ class StreamPaths:
     """Where the arrival-driven ingest keeps its tables and progress."""
 
     raw: str
+    merged: str
     rejects: str
     daily: str
     updates: str
@@ -78,6 +83,7 @@ class StreamPaths:
         root = root.rstrip("/")
         return cls(
             raw=f"{root}/raw",
+            merged=f"{root}/raw_merged",
             rejects=f"{root}/rejects",
             daily=f"{root}/daily",
             updates=f"{root}/daily_updates",
@@ -167,7 +173,7 @@ class ArrivalIngest:
     def _refresh_daily(self, touched: DataFrame, batch_id: int) -> None:
         # Dates a batch touches are bounded by its number of files.
         dates = sorted(r["date"] for r in touched.collect())
-        stored = storage.read_raw(self.spark, self.paths.raw, with_partition=True)
+        stored = compaction.read_rows(self.spark, self.paths.raw, self.paths.merged)
         months = sorted({d.replace(day=1) for d in dates})
         rows = stored.filter(
             F.col(storage.PARTITION_COLUMN).isin(months) & F.col("date").isin(dates)
@@ -175,9 +181,14 @@ class ArrivalIngest:
         counts = reports.daily_summary(cleaning.clean(rows))
         _overwrite_partitions(counts.select("drive_count", "drive_failures", "date"),
                               self.paths.daily, "date")
-        updates = read_daily(self.spark, self.paths).filter(F.col("date").isin(dates)).select(
-            F.lit(batch_id).alias(BATCH_COLUMN), *DAILY_SCHEMA.fieldNames()
+        # Compared with the log of earlier batches, which stays the same if this one is run again.
+        counts = read_daily(self.spark, self.paths).filter(F.col("date").isin(dates))
+        known = read_updates(self.spark, self.paths).filter(F.col("date").isin(dates) & (F.col(BATCH_COLUMN) < batch_id))
+        before = known.groupBy("date").agg(
+            F.max_by("drive_count", BATCH_COLUMN).alias("old_count"), F.max_by("drive_failures", BATCH_COLUMN).alias("old_failures")
         )
+        same = F.col("drive_count").eqNullSafe(F.col("old_count")) & F.col("drive_failures").eqNullSafe(F.col("old_failures"))
+        updates = counts.join(before, "date", "left").filter(~same).select(F.lit(batch_id).alias(BATCH_COLUMN), *DAILY_SCHEMA.fieldNames())
         _overwrite_partitions(updates, self.paths.updates, BATCH_COLUMN)
 
     # The stream --------------------------------------------------------------
@@ -223,10 +234,15 @@ class ArrivalIngest:
         """Load every file present now, then stop."""
         self.start_stream().awaitTermination()
 
+    def compact(self, target_bytes: int = 128 << 20) -> DataFrame:
+        """Merge the small files of the raw table; see
+        :func:`drivestat.streaming.compaction.merge_small_files`."""
+        return compaction.merge_small_files(self.spark, self.paths.raw, self.paths.merged, target_bytes)
+
 
 def read_stream_raw(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The raw table written by the stream, without its partition columns."""
-    return storage.read_raw(spark, paths.raw)
+    return compaction.read_rows(spark, paths.raw, paths.merged).drop(storage.PARTITION_COLUMN)
 
 
 def read_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -234,6 +250,15 @@ def read_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.schema(DAILY_SCHEMA).parquet(paths.daily).select(*DAILY_SCHEMA.fieldNames())
 
 
+def read_updates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The dates whose counts each batch changed, with the new counts:
+    ``batch, date, drive_count, drive_failures``."""
+    schema = T.StructType([T.StructField(BATCH_COLUMN, T.LongType()), *DAILY_SCHEMA])
+    if not stores.exists(spark, paths.updates):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths.updates).select(*schema.fieldNames())
+
+
 def read_stream_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The files the stream rejected, each once: ``archive, file_path, reason``."""
     return spark.read.schema(REJECTS_SCHEMA).parquet(paths.rejects).select(*REJECTS_SCHEMA.fieldNames())
