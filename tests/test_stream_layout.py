@@ -20,3 +20,8 @@ def test_daily_counts_do_not_take_a_file_for_each_date(spark, tmp_path):
     job.run_available()
     assert arrival.read_daily(spark, job.paths).count() == 28
     assert len(list((tmp_path / "out").glob("daily*/**/*.parquet"))) < 10
+
+
+def test_only_levels_with_hidden_names_are_searched_for_them(spark, tmp_path):
+    assert _job(spark, tmp_path / "1", "plain", "__MACOSX/.junk").check_depth() == 1
+    assert _job(spark, tmp_path / "2", "plain", "some/_under").check_depth() == 3
