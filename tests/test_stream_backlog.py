@@ -40,3 +40,11 @@ def test_a_backlog_leaves_the_tables_of_single_batches(spark, tmp_path):
         assert at_once == singly and at_once
     at_once, singly = (sorted(p.parent for p in (tmp_path / n / "out" / "raw").glob("**/*.parquet")) for n in ("True", "False"))
     assert len(at_once) == len(singly) == 4
+
+
+def test_a_backlog_logs_the_daily_counts_that_each_batch_changed(spark, tmp_path):
+    for one_pass in (True, False):
+        log = arrival.read_updates(spark, _loaded(spark, tmp_path / str(one_pass), one_pass).paths).collect()
+        assert sorted((r.batch, str(r.date), r.drive_count, r.drive_failures) for r in log) == [
+            (1, "2020-01-01", 2, 1), (1, "2020-02-01", 1, 0), (2, "2020-01-01", 3, 1),
+        ]
