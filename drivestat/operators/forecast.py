@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivestat.functions.dates import month_start
-from drivestat.operators.smart import attribute_names, reading
+from drivestat.operators.smart import attribute_names, dealt_by_drive, reading
 
 
 def _scaled(value: Column) -> Column:
@@ -23,16 +23,17 @@ def _scaled(value: Column) -> Column:
     return F.floor(F.log2(value + 1)).cast("string")
 
 
-def monthly_facts(lines: DataFrame) -> DataFrame:
+def monthly_facts(lines: DataFrame, n_lines: int | None = None) -> DataFrame:
     """Per drive and month: ``month, serial_number, as_of`` (its first date listed) and
     ``facts``, an array of name and value.
 
     ``lines`` has valid lines with ``date, serial_number, model, smart_fields, header``.
-    Of several lines on a drive's first date the smallest counts. Each task keeps one
-    line for each drive and month before the shuffle.
+    Of several lines on a drive's first date the smallest counts. Finding it sorts the
+    lines of a task, so they are first dealt by drive, a bounded number to each task (see
+    :func:`drivestat.operators.smart.dealt_by_drive`).
     """
     first = F.min(F.struct("date", "model", "header", "smart_fields"))
-    months = lines.groupBy(month_start("date").alias("month"), "serial_number").agg(first.alias("line"))
+    months = dealt_by_drive(lines, n_lines).groupBy(month_start("date").alias("month"), "serial_number").agg(first.alias("line"))
     start = months.groupBy("serial_number").agg(F.min("line.date").alias("start"))
     readings = F.transform(
         F.coalesce(attribute_names(F.col("line.header")), F.array().cast("array<string>")),

@@ -18,6 +18,8 @@ from drivestat.schemas import FILE_KEY
 LEADING_FIELDS = 5
 #: Attributes in one mask.
 _BITS = 63
+#: Lines that a task gets where they are dealt by drive, about.
+TASK_LINES = 200_000
 
 
 def attribute_names(header: Column) -> Column:
@@ -64,12 +66,31 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), (number % _BITS).cast("int"))
 
 
-def _mask(readings: Column, group: Column, above: int) -> Column:
-    """The bits of a group's attributes whose reading is greater than ``above``."""
+def _by_group(fields: DataFrame) -> DataFrame:
+    """Per file and group of attributes, ``fields``: the place and the bit of each."""
+
+    def group(f: Column) -> Column:
+        return F.floor(f["number"] / _BITS)
+
+    split = fields.select(*FILE_KEY, "fields", F.explode(F.array_distinct(F.transform("fields", group))).alias("group"))
+    held = F.filter("fields", lambda f: group(f) == F.col("group"))
+    bits = F.transform(held, lambda f: F.struct(f["place"].alias("place"), _bit(f["number"]).alias("bit")))
+    return split.select(*FILE_KEY, "group", bits.alias("fields"))
+
+
+def _masks() -> Column:
+    """The bits of a line's readings (``held``) and of those above zero (``above_zero``)."""
+    nothing = F.lit(0).cast("long")
+    read = F.transform("fields", lambda f: F.struct(
+        f["bit"].alias("bit"), reading(F.get(F.col("smart_fields"), f["place"])).alias("value")
+    ))
     return F.aggregate(
-        F.filter(readings, lambda r: (F.floor(r["number"] / _BITS) == group) & (r["value"] > above)),
-        F.lit(0).cast("long"),
-        lambda mask, r: mask.bitwiseOR(_bit(r["number"])),
+        read,
+        F.struct(nothing.alias("held"), nothing.alias("above_zero")),
+        lambda masks, r: F.struct(
+            masks["held"].bitwiseOR(F.when(r["value"].isNotNull(), r["bit"]).otherwise(nothing)).alias("held"),
+            masks["above_zero"].bitwiseOR(F.when(r["value"] > 0, r["bit"]).otherwise(nothing)).alias("above_zero"),
+        ),
     )
 
 
@@ -85,33 +106,32 @@ def failure_signs(lines: DataFrame, fields: DataFrame, attributes: DataFrame, da
     ``lift`` says how much more common a reading above zero is before a failure.
     Days after a drive's first failure are left out.
     """
-    read = _readings()
-    held = lines.join(fields, list(FILE_KEY)).select("date", "serial_number", read.alias("read"))
-    groups = F.array_distinct(F.transform("read", lambda r: F.floor(r["number"] / _BITS)))
-    grouped = held.select("date", "serial_number", "read", F.explode(groups).alias("group"))
     days = (
-        grouped.select(
-            "date", "serial_number", "group",
-            _mask(F.col("read"), F.col("group"), -1).alias("held"),
-            _mask(F.col("read"), F.col("group"), 0).alias("above_zero"),
-        )
+        lines.join(_by_group(fields), list(FILE_KEY))
+        .select("date", "serial_number", "group", _masks().alias("masks"))
         .groupBy("date", "serial_number", "group")
-        .agg(F.bit_or("held").alias("held"), F.bit_or("above_zero").alias("above_zero"))
+        .agg(F.bit_or("masks.held").alias("held"), F.bit_or("masks.above_zero").alias("above_zero"))
     )
     until = days.join(first_failures(lines), "serial_number", "left").filter(
         F.col("failed_on").isNull() | (F.col("date") <= F.col("failed_on"))
     )
     soon = F.coalesce(F.col("date") > F.date_sub("failed_on", days_before), F.lit(False))
+    # Most days have one of few masks, so the days of each are counted before it is split.
+    masks = until.groupBy("group", "held", "above_zero", soon.alias("soon")).agg(F.count(F.lit(1)).alias("n"))
     bits = F.filter(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda b: _has("held", b))
+
+    def days_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
     counts = (
-        until.select("group", "above_zero", soon.alias("soon"), F.explode(bits).alias("bit"))
-        .select((F.col("group") * _BITS + F.col("bit")).alias("number"), "soon", _has("above_zero", F.col("bit")).alias("nonzero"))
+        masks.select("group", "above_zero", "soon", "n", F.explode(bits).alias("bit"))
+        .select((F.col("group") * _BITS + F.col("bit")).alias("number"), "soon", "n", _has("above_zero", F.col("bit")).alias("nonzero"))
         .groupBy("number")
         .agg(
-            F.count_if("soon").alias("soon_days"),
-            F.count_if(F.col("soon") & F.col("nonzero")).alias("soon_nonzero"),
-            F.count_if(~F.col("soon")).alias("other_days"),
-            F.count_if(~F.col("soon") & F.col("nonzero")).alias("other_nonzero"),
+            days_where(F.col("soon")).alias("soon_days"),
+            days_where(F.col("soon") & F.col("nonzero")).alias("soon_nonzero"),
+            days_where(~F.col("soon")).alias("other_days"),
+            days_where(~F.col("soon") & F.col("nonzero")).alias("other_nonzero"),
         )
     )
     share = F.try_divide("soon_nonzero", "soon_days"), F.try_divide("other_nonzero", "other_days")
@@ -120,43 +140,40 @@ def failure_signs(lines: DataFrame, fields: DataFrame, attributes: DataFrame, da
     )
 
 
-def _merged_runs(runs: DataFrame, *owner: str) -> DataFrame:
-    """Joins the neighbouring runs of each owner that hold the same value."""
-    in_order = Window.partitionBy(*owner).orderBy("first_date")
-    starts = ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
-    marked = runs.withColumn("starts", starts.cast("int"))
-    return (
-        marked.withColumn("run", F.sum("starts").over(in_order))
-        .groupBy(*owner, "run")
-        .agg(
-            F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
-            F.first("value").alias("value"), F.sum("readings").alias("readings"),
-        )
-        .drop("run")
-    )
+def dealt_by_drive(lines: DataFrame, n_lines: int | None = None) -> DataFrame:
+    """Lines dealt over tasks by their drive, about ``TASK_LINES`` to each or fewer.
+
+    ``n_lines`` is their number, or one above it that is cheaper to find.
+    """
+    n_lines = lines.count() if n_lines is None else n_lines
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-n_lines // TASK_LINES))
+    return lines.repartition(tasks, "serial_number")
 
 
-def value_history(lines: DataFrame, fields: DataFrame, attributes: DataFrame) -> DataFrame:
+def value_history(lines: DataFrame, fields: DataFrame, attributes: DataFrame, n_lines: int | None = None) -> DataFrame:
     """Each drive's readings as runs of days with the same value: ``serial_number,
     attribute, first_date, last_date, value, readings``.
 
     Of several readings on a date the greatest counts; dates without one do not end a run.
-    Lines are shuffled as they are, by drive and month, and split into attributes only
-    there. What is shuffled again, to join runs over months, is a row for each run, not
-    for each day.
+    Lines are shuffled once, as they are, by drive (see :func:`dealt_by_drive`), and split
+    into attributes only there.
     """
-    held = lines.join(fields, list(FILE_KEY)).select(
-        "serial_number", F.trunc("date", "month").alias("month"), "date", _readings().alias("read")
-    )
-    monthly = ["serial_number", "month", "number"]
+    held = lines.join(fields, list(FILE_KEY)).select("serial_number", "date", _readings().alias("read"))
     days = (
-        held.repartition("serial_number", "month")
-        .select("serial_number", "month", "date", F.inline("read"))
-        .groupBy(*monthly, "date")
+        dealt_by_drive(held, n_lines)
+        .select("serial_number", "date", F.inline("read"))
+        .groupBy("serial_number", "number", "date")
         .agg(F.max("value").alias("value"))
     )
-    single = days.select(
-        *monthly, F.col("date").alias("first_date"), F.col("date").alias("last_date"), "value", F.lit(1).cast("long").alias("readings")
+    in_order = Window.partitionBy("serial_number", "number").orderBy("date")
+    starts = ~F.col("value").eqNullSafe(F.lag("value").over(in_order))
+    runs = (
+        days.withColumn("starts", starts.cast("int"))
+        .withColumn("run", F.sum("starts").over(in_order))
+        .groupBy("serial_number", "number", "run")
+        .agg(
+            F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+            F.first("value").alias("value"), F.count(F.lit(1)).alias("readings"),
+        )
     )
-    runs = _merged_runs(_merged_runs(single, *monthly), "serial_number", "number")
     return runs.join(attributes, "number").select("serial_number", "attribute", "first_date", "last_date", "value", "readings")

@@ -304,7 +304,7 @@ def smart_failure_signs(spark: SparkSession, folder: str) -> DataFrame:
 def smart_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every drive's SMART readings as a stored table of value changes, read back."""
     store = work_dir(spark, "smart-history")
-    history = smart.value_history(valid_lines(spark, folder), *_smart_fields(spark, folder, store))
+    history = smart.value_history(valid_lines(spark, folder), *_smart_fields(spark, folder, store), drive_days(spark, folder).count())
     history.write.parquet(f"{store}/history")
     return spark.read.parquet(f"{store}/history")
 
@@ -337,7 +337,7 @@ def failure_forecast(spark: SparkSession, folder: str) -> DataFrame:
     first, since learning and rating both read it, and so is what was learned."""
     lines = valid_lines(spark, folder)
     store = work_dir(spark, "forecast")
-    facts = forecast.monthly_facts(lines.join(headers(spark, folder), list(FILE_KEY)))
+    facts = forecast.monthly_facts(lines.join(headers(spark, folder), list(FILE_KEY)), drive_days(spark, folder).count())
     forecast.with_outcomes(facts, lifetimes.first_failures(lines)).write.parquet(f"{store}/months")
     months = spark.read.parquet(f"{store}/months")
     start = dt.date(2022, 1, 1)
