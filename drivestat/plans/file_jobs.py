@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from drivestat.plans import pipeline, storage
-from drivestat.schemas import DEFAULT_WINDOW_END, DEFAULT_WINDOW_START
+from drivestat.schemas import DEFAULT_WINDOW_END, DEFAULT_WINDOW_START, LINES_SCHEMA
 from drivestat.session import work_dir
 from drivestat.sources import csv_files, zip_archives
 
@@ -67,7 +67,11 @@ def ingest_folder(
     Each first-level folder of ``source`` stands for one archive and fills the
     ``archive`` column of the stored rows. Returns the stored table.
     """
-    members, lines = csv_files.read_folder_tree(spark, source)
+    members, parsed = csv_files.read_folder_tree(spark, source)
+    # The ingest reads the lines twice; files are parsed once.
+    store = work_dir(spark, "folder-lines")
+    parsed.write.parquet(store)
+    lines = spark.read.schema(LINES_SCHEMA).parquet(store)
     pipeline.ingest_tables(spark, members, lines, paths, start, end, check_archive=False, bad_names=bad_names)
     return storage.read_raw(spark, paths.raw)
 
