repair_stored_tables: compare files without sorting their rows

Symptom: comparing the stored tables with the archives spilled to disk once a task held more rows than fit in memory.
Evidence: on 6.65 million lines with a 1500 MB heap for 6 tasks, the comparison spilled 655 MB of memory (44 MB on disk). A set of months was gathered from single rows, and Spark sorts all rows of a task for that once it holds more than 128 files.
Fix: rows are first counted and summed per file and month, which needs no sort; the set is gathered from those few sums.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3583 -> 3253 s, shuffle 9.77 -> 9.79 GB, spill 1.11 -> 0.09 GB, read 4.28 -> 4.28 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 19062 -> 16299 s, shuffle 60.95 -> 61.04 GB, spill 18.48 -> 11.74 GB, read 33.66 -> 33.62 GB, longest task 58 -> 43 s, peak JVM execution memory of a task 2852 -> 1845 MB; with hot keys, at 1 GB of input CPU 3391 -> 3388 s, shuffle 9.77 -> 9.79 GB, spill 1.12 -> 0.09 GB, read 4.28 -> 4.28 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -35,12 +35,20 @@ def _row_hash() -> Column:
 
 def _file_contents(rows: DataFrame, prefix: str) -> DataFrame:
     """Per file: its number of rows, two sums over the halves of their hashes, and the
-    months in which it has rows."""
-    return rows.select(*FILE_KEY, storage.PARTITION_COLUMN, _row_hash().alias("hash")).groupBy(*FILE_KEY).agg(
-        F.count("*").alias(f"{prefix}_rows"),
-        F.struct(
-            F.sum(F.col("hash").bitwiseAND(0xFFFFFFFF)), F.sum(F.shiftrightunsigned("hash", 32))
-        ).alias(f"{prefix}_sums"),
+    months in which it has rows.
+
+    The rows are first counted and summed per file and month: a task that gathered a set
+    of months from the rows themselves would have to sort them all."""
+    by_month = rows.select(*FILE_KEY, storage.PARTITION_COLUMN, _row_hash().alias("hash")).groupBy(
+        *FILE_KEY, storage.PARTITION_COLUMN
+    ).agg(
+        F.count("*").alias("n_rows"),
+        F.sum(F.col("hash").bitwiseAND(0xFFFFFFFF)).alias("low"),
+        F.sum(F.shiftrightunsigned("hash", 32)).alias("high"),
+    )
+    return by_month.groupBy(*FILE_KEY).agg(
+        F.sum("n_rows").alias(f"{prefix}_rows"),
+        F.struct(F.sum("low"), F.sum("high")).alias(f"{prefix}_sums"),
         F.collect_set(storage.PARTITION_COLUMN).alias(f"{prefix}_months"),
     )
 

@@ -4,6 +4,7 @@ made up."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 import zipfile
 
@@ -88,6 +89,30 @@ def test_a_stopped_repair_is_finished_by_the_next(spark, tmp_path, source, monke
     assert _tables(spark, paths) == whole
 
 
+def _raw(spark, *rows):
+    """Raw rows of one archive, given as file, date and serial number."""
+    found = [("a.zip", path, date, serial, "ST1", 0) for path, date, serial in rows]
+    return storage.with_month(spark.createDataFrame(found, RAW_SCHEMA))
+
+
+def test_files_are_compared_without_sorting_their_rows(spark):
+    rows = _raw(spark, ("f", D(2020, 1, 5), "s1"))
+    plan = repair.damaged_files(rows, rows)._jdf.queryExecution().sparkPlan().toString()
+    # Only a HashAggregate adds up any number of files without a sort.
+    readers = re.findall(r"(\w*Aggregate)(?:(?!Aggregate).)*Scan", plan, re.DOTALL)
+    assert readers == ["HashAggregate", "HashAggregate"]
+
+
+def test_repeats_null_dates_and_further_months_of_a_file_count(spark):
+    same = [("same", None, "s1"), ("same", None, "s1"), ("same", D(2020, 1, 5), None), ("same", D(2020, 2, 5), "s2")]
+    expected = _raw(spark, *same, ("less", D(2020, 1, 5), "s1"), ("less", D(2020, 1, 5), "s1"), ("gone", None, "s1"))
+    stored = _raw(spark, *same, ("less", D(2020, 1, 5), "s1"), ("more", D(2020, 3, 5), "s1"), ("more", D(2020, 4, 5), "s1"))
+    found = repair.damaged_files(expected, stored).collect()
+    assert sorted((r.file_path, r.expected_rows, r.stored_rows, sorted(m.month for m in r.months)) for r in found) == [
+        ("gone", 1, 0, []), ("less", 2, 1, [1]), ("more", 0, 2, [3, 4]),
+    ]
+
+
 def test_missing_tables_are_filled(spark, tmp_path, source):
     paths = pipeline.TablePaths.under(str(tmp_path / "tables"))
     assert repair.repair_tables(spark, source, paths).count() == 6
