streaming_daily_summary: find the dates in file names once for each line

Symptom: each batch stored its parsed lines, and then every reader of them worked out the date in the file name again for every line.
Evidence: on 5.9 million lines in 8 batches, the checks of the files and the raw write each ran the date's pattern several times a line. The batches took 10,094 tasks and 248 CPU seconds of the JVM.
Fix: the date is found once, before the lines are stored, and kept with them; its readers use it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3205 -> 2928 s, shuffle 7.73 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 9.28 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 19858 -> 15418 s, shuffle 44.85 -> 44.62 GB, spill 5.65 -> 5.71 GB, read 90.22 -> 64.27 GB, longest task 68 -> 55 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 3476 -> 3276 s, shuffle 7.73 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 9.28 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -68,12 +68,15 @@ def read_lines(
 
     Applies the member rules (read archive, no junk folder, ``.csv`` name) and
     the date window to each line's own key, so no join with a listing is
-    needed: the filter is narrow and fuses into the scan stage.
+    needed: the filter is narrow and fuses into the scan stage. Stored lines that
+    already have their ``file_date`` keep it.
     """
     keep = (~is_junk("file_path")) & is_csv("file_path")
     if check_archive:
         keep = archive_is_read("archive") & keep
-    dated = lines.filter(keep).withColumn("file_date", file_date_of("file_path"))
+    dated = lines.filter(keep)
+    if "file_date" not in lines.columns:
+        dated = dated.withColumn("file_date", file_date_of("file_path"))
     return dated.filter(in_window("file_date", start, end))
 
 

@@ -168,8 +168,9 @@ class ArrivalIngest:
         )
         members = csv_files.members_from_listing(listed, csv_files.ARCHIVE_MEMBER_PATTERN)
         wanted = csv_files.csv_member_paths(members, check_archive=True)
-        # The status and the raw write both read the lines; files are read and parsed once.
-        parsed = csv_files.lines_from_contents(wanted, BATCH_COLUMN).persist()
+        # The status and the raw write both read the lines; files are read and parsed once,
+        # and the dates in their names are found once.
+        parsed = discovery.with_file_date(csv_files.lines_from_contents(wanted, BATCH_COLUMN)).persist()
         names, lines = csv_files.names_and_lines(parsed)
         # One small row for each file; left in as many parts as the lines, each read takes as many tasks.
         names = names.select(*FILE_KEY, BATCH_COLUMN).coalesce(self.spark.sparkContext.defaultParallelism).persist()

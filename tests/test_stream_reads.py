@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from drivestat.plans.ingest import ingest
 from drivestat.streaming import ingest as arrival
 
 HEADER = "date,serial_number,model,capacity_bytes,failure\n"
@@ -30,3 +31,21 @@ def test_each_file_of_a_batch_is_read_once(spark, tmp_path):
     assert sorted((r.file_path, r.reason) for r in arrival.read_stream_rejects(spark, job.paths).collect()) == [
         ("2020-01-02.csv", "bad_failure"), ("empty.csv", "bad_file_name"), ("undated.csv", "bad_file_name"),
     ]
+
+
+def test_the_dates_in_file_names_are_found_once(spark, tmp_path, monkeypatch):
+    """Not again by each reader of the stored lines."""
+    above_the_store = []
+
+    def planned(*args, **kwargs):
+        parts = ingest(*args, **kwargs)
+        plan = parts.accepted._jdf.queryExecution().optimizedPlan().toString()
+        above_the_store.append(plan.partition("InMemoryRelation")[0])
+        return parts
+
+    monkeypatch.setattr(arrival, "ingest", planned)
+    job = arrival.ArrivalIngest(spark, str(tmp_path), arrival.StreamPaths.under(str(tmp_path / "out")))
+    files = [(f"{job.root_uri}a.zip/{name}", text.encode()) for name, text in FILES.items()]
+    job.process_batch(spark.createDataFrame(files, "path string, content binary"), 0)
+    (plan,) = above_the_store
+    assert "file_date" in plan and "RLIKE" not in plan.upper()
